@@ -271,14 +271,10 @@ def dedupe_hits(raw: DataFrame) -> DataFrame:
     map partition before it is shuffled.
     """
     hits = valid_hits(raw).withColumn("hit_id", hit_id_col())
+    first = ("dt", "hit_time_gmt")
     order = Window.partitionBy("hit_id").orderBy(
-        F.col("dt").desc(),
-        F.col("hit_time_gmt").desc_nulls_last(),
-        F.col("hitid_high").desc(),
-        F.col("visid_high").desc(),
-        F.col("visid_low").desc(),
-        F.col("visit_num").desc_nulls_last(),
-        F.col("visit_page_num").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in first],
+        *[F.col(f.name).asc_nulls_first() for f in HIT_FEED_SCHEMA.fields if f.name not in first],
     )
     return (
         hits.withColumn("_rank", F.row_number().over(order))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hitflow.schema import HIT_FEED_SCHEMA
+
 from hitflow.operators.sqltext import (
     AMOUNT_PATTERN,
     WHITESPACE_SQL,
@@ -106,19 +108,21 @@ def raw_projection_sql(names: list[str], source: str = "hit_data") -> str:
     return f"SELECT\n  {cols}\nFROM {source}"
 
 
-# Valid hits, deduplicated by hit ID (latest feed date, then latest hit time).
+# Valid hits, deduplicated by hit ID (latest feed date, then latest hit time,
+# then every other column so that the survivor is repeatable).
 DEDUPED_HITS_SQL = """
 SELECT * EXCLUDE (_rank) FROM (
   SELECT (hitid_high || '-' || hitid_low) AS hit_id, *,
     row_number() OVER (
       PARTITION BY (hitid_high || '-' || hitid_low)
-      ORDER BY dt DESC NULLS LAST, hit_time_gmt DESC NULLS LAST, hitid_high DESC NULLS LAST,
-               visid_high DESC NULLS LAST, visid_low DESC NULLS LAST,
-               visit_num DESC NULLS LAST, visit_page_num DESC NULLS LAST) AS _rank
+      ORDER BY dt DESC NULLS LAST, hit_time_gmt DESC NULLS LAST, {tie_breakers}) AS _rank
   FROM hit_data
   WHERE exclude_hit IS NULL OR exclude_hit = 0
 ) WHERE _rank = 1
-"""
+""".replace(
+    "{tie_breakers}",
+    ", ".join(f"{f.name} ASC NULLS FIRST" for f in HIT_FEED_SCHEMA.fields if f.name not in ("dt", "hit_time_gmt")),
+)
 
 # The staged hit table; parameter run_ts.
 STAGED_HITS_SQL = raw_projection_sql(list(STAGED_EXPRESSIONS), f"({DEDUPED_HITS_SQL}) AS deduped")
