@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,5 +55,10 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored-table jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored-table jobs")
+        # Single-machine session without a checkpoint folder: use a fresh one.
+        root = tempfile.mkdtemp(prefix="hitflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_root(spark) or root
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")

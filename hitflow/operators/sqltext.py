@@ -84,4 +84,7 @@ def utc_date_sql(expr: str) -> str:
 def with_ctes(ctes: list[tuple[str, str]], query: str) -> str:
     """`WITH name AS (sql), ... query`."""
     body = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes)
+    q = query.lstrip()
+    if q[:4].upper() == "WITH":
+        return f"WITH {body},\n{q[4:]}"
     return f"WITH {body}\n{query}"

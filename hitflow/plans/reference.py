@@ -71,3 +71,21 @@ def over_run(query: str, as_of: dt.date | None = None, run_ts: dt.datetime | Non
 
 
 __all__ = ["Raw", "fill", "over_run", "render", "run_ctes", "run_params"]
+
+
+def day_before(as_of: dt.date | None = None) -> Raw | dt.date:
+    """The day before the run date, as a parameter value."""
+    if as_of is None:
+        return Raw(f"({DEFAULT_AS_OF_SQL} - 1)")
+    return as_of - dt.timedelta(days=1)
+
+
+def days_before(n: int, as_of: dt.date | None = None) -> Raw | dt.date:
+    if as_of is None:
+        return Raw(f"({DEFAULT_AS_OF_SQL} - {n})")
+    return as_of - dt.timedelta(days=n)
+
+
+# The person (CRM, loyalty or login party) with the most staged hits.
+BUSIEST_PARTY_SQL = """(SELECT party_id FROM stg WHERE party_id_source IN ('crm', 'loyalty', 'login')
+  GROUP BY party_id ORDER BY count(*) DESC, party_id LIMIT 1)"""
