@@ -54,6 +54,37 @@ def distinct_count(c: str, exact: bool) -> Column:
 
 
 GRAPH_KEYS = ("party_id", "visitor_id", "mcid", "legacy_visitor_id", "identity_source")
+GRAPH_COLUMNS = (
+    *GRAPH_KEYS,
+    "first_seen_ts",
+    "last_seen_ts",
+    "first_seen_date",
+    "last_seen_date",
+    "session_count",
+    "event_count",
+    "active_days",
+    "last_known_country",
+    "last_known_browser",
+    "last_known_os",
+    "last_known_is_mobile",
+    "visitor_relationship_type",
+    "_loaded_at",
+)
+BRIDGE_COLUMNS = (
+    "party_id",
+    "visitor_id",
+    "party_sk",
+    "visitor_sk",
+    "first_seen_date",
+    "first_seen_ts",
+    "last_seen_ts",
+    "session_count",
+    "event_count",
+    "identity_confidence_level",
+    "total_visitors_for_party",
+    "visitor_sequence",
+    "_loaded_at",
+)
 
 
 def fct_identity_graph(

@@ -184,3 +184,42 @@ FROM (
   FROM stg WHERE party_id IS NOT NULL AND event_date >= {{as_of}} - {{days}} GROUP BY party_id
 ) a LEFT JOIN primary_visitor p ON a.party_id = p.party_id
 """
+
+
+def scd2_merge(
+    current: DataFrame | None, snapshot: DataFrame, key: str, tracked: list[str], run_ts: dt.datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Apply one snapshot to the open versions of a type-2 history.
+
+    Returns (closed_now, open_versions).  A key whose tracked values differ
+    (NULL equal to NULL) from its open version gets that version closed at
+    run_ts and a new one opened; new keys open a version; unchanged keys and
+    keys absent from the snapshot keep theirs.  One full outer join on the key.
+    """
+    r = F.lit(run_ts).cast("timestamp")
+    snap = snapshot.select(key, *tracked)
+    if current is None:
+        opened = snap.withColumns({"valid_from": r, "valid_to": F.lit(OPEN_END).cast("timestamp"), "is_current": F.lit(True)})
+        empty = opened.limit(0)
+        return empty, opened
+    s = snap.select(key, *[F.col(c).alias(f"_s_{c}") for c in tracked], F.lit(True).alias("_in_s"))
+    j = current.join(s, key, "full_outer").checkpoint()
+    same = None
+    for c in tracked:
+        e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        same = e if same is None else same & e
+    in_cur = F.col("valid_from").isNotNull()
+    in_s = F.col("_in_s").isNotNull()
+    cur_cols = [key, *tracked, "valid_from", "valid_to", "is_current"]
+    keep = j.where(in_cur & (~in_s | same)).select(*cur_cols)
+    closed = j.where(in_cur & in_s & ~same).select(
+        key, *tracked, "valid_from", r.alias("valid_to"), F.lit(False).alias("is_current")
+    )
+    opened = j.where(in_s & (~in_cur | ~same)).select(
+        key,
+        *[F.col(f"_s_{c}").alias(c) for c in tracked],
+        r.alias("valid_from"),
+        F.lit(OPEN_END).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+    )
+    return closed, keep.unionByName(opened)

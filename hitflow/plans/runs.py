@@ -314,3 +314,126 @@ def run_query_cost_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_column_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     t = tables(spark, source_dir)
     return M.column_statistics(t.stg, t.as_of, 1, ("visitor_id", "session_id"))
+
+
+# --- stored-table jobs -------------------------------------------------------------
+# These write into a fresh table store under the session's checkpoint folder.
+
+
+def _store(spark: SparkSession, name: str):
+    from hitflow.plans.storage import TableStore
+
+    return TableStore.create(spark, name)
+
+
+def run_stage_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the whole feed into storage (partitioned by event_date) and read it back."""
+    from hitflow.plans.maintenance import write_staging
+
+    t = tables(spark, source_dir)
+    return write_staging(_store(spark, "stage-hits"), t.raw, t.run_ts)
+
+
+def run_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First build of all twelve tables for the run date, then a repeat of the same run."""
+    from hitflow.plans.refresh import incremental_refresh
+
+    t = tables(spark, source_dir)
+    store = _store(spark, "refresh")
+    incremental_refresh(t.raw, store, t.as_of, t.run_ts).collect()
+    return incremental_refresh(t.raw, store, t.as_of, t.run_ts)
+
+
+REPLAY_DAYS = 3
+
+
+def run_daily_refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh day by day over the last few days up to the run date; the stored event fact."""
+    from hitflow.plans.history import daily_refresh_replay
+
+    t = tables(spark, source_dir)
+    return daily_refresh_replay(t.raw, _store(spark, "replay"), t.as_of - dt.timedelta(days=REPLAY_DAYS), t.as_of)
+
+
+def run_apply_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hitflow.plans.history import apply_retention
+    from hitflow.plans.maintenance import write_staging
+
+    t = tables(spark, source_dir)
+    store = _store(spark, "retention")
+    write_staging(store, t.raw, t.run_ts)
+    return apply_retention(store, t.as_of, 365)
+
+
+def run_append_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hitflow.plans.maintenance import add_passthrough_column
+
+    t = tables(spark, source_dir)
+    return add_passthrough_column(_store(spark, "schema"), t.raw, t.as_of, t.run_ts, "post_evar50")
+
+
+def _built_store(spark: SparkSession, source_dir: str, name: str):
+    from hitflow.plans.refresh import incremental_refresh
+
+    t = tables(spark, source_dir)
+    store = _store(spark, name)
+    incremental_refresh(t.raw, store, t.as_of, t.run_ts).collect()
+    return t, store
+
+
+def run_run_column_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared column tests over the twelve tables of a first build; failing rows stored."""
+    from hitflow.plans.maintenance import run_column_tests
+
+    t = tables(spark, source_dir)
+    store = _store(spark, "column-tests")
+    return run_column_tests({name: t.table(name) for name in TABLE_ORDER}, store)
+
+
+def run_erase_visitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase every cookie visitor linked to the busiest person, from freshly built tables."""
+    from hitflow.plans.erasure import erase_visitor
+
+    t, store = _built_store(spark, source_dir, "erase-visitor")
+    ids = t.stg.where(F.col("party_id") == busiest_party(t)).select(F.col("visitor_id").alias("id")).distinct()
+    return erase_visitor(store, ids, t.as_of, t.run_ts)
+
+
+def run_erase_party(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the busiest person from freshly built tables."""
+    from hitflow.plans.erasure import erase_party
+
+    t, store = _built_store(spark, source_dir, "erase-party")
+    party = t.stg.where(F.col("party_id") == busiest_party(t)).select(F.col("party_id").alias("id")).distinct()
+    return erase_party(store, party, t.as_of, t.run_ts)
+
+
+def run_process_erasure_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hitflow.plans.erasure import process_erasure_requests
+
+    t, store = _built_store(spark, source_dir, "erasure-requests")
+    return process_erasure_requests(store, t.erasure_requests, t.as_of, t.run_ts)
+
+
+HISTORY_DAYS = 6
+
+
+def run_current_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hitflow.plans.history import current_visitor_profiles
+
+    t = tables(spark, source_dir)
+    return current_visitor_profiles(t.stg, _store(spark, "profiles"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
+
+
+def run_profile_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hitflow.plans.history import visitor_profile_history
+
+    t = tables(spark, source_dir)
+    return visitor_profile_history(t.stg, _store(spark, "visitor-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
+
+
+def run_party_profile_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hitflow.plans.history import party_profile_history
+
+    t = tables(spark, source_dir)
+    return party_profile_history(t.stg, _store(spark, "party-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
