@@ -24,7 +24,12 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     b = SparkSession.builder.master(master).appName("hitflow")
-    conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.ui.enabled": "false"}
+    conf = {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
     conf.update(extra)
     for k, v in conf.items():
         b = b.config(k, v)
