@@ -153,15 +153,18 @@ def incremental_refresh(raw: DataFrame, store: TableStore, as_of: dt.date, run_t
     touched = None if first else staged.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     written["fct_sessions"] = refresh_sessions(store, stg_all, touched, as_of)
 
-    dim_src = stg_all if first else stg_all.where(F.col("event_date") >= F.lit(as_of - dt.timedelta(days=DIMENSION_DAYS)))
-    for name, build in (
-        ("dim_pages", D.dim_pages),
-        ("dim_devices", D.dim_devices),
-        ("dim_channels", D.dim_channels),
-        ("dim_geos", D.dim_geos),
-        ("dim_campaigns", D.dim_campaigns),
+    recent = stg_all.where(F.col("event_date") >= F.lit(as_of - dt.timedelta(days=DIMENSION_DAYS)))
+    for name, key, build in (
+        ("dim_pages", "page_sk", D.dim_pages),
+        ("dim_devices", "device_sk", D.dim_devices),
+        ("dim_channels", "channel_sk", D.dim_channels),
+        ("dim_geos", "geo_sk", D.dim_geos),
+        ("dim_campaigns", "campaign_sk", D.dim_campaigns),
     ):
-        written[name] = merge_into(store, name, build(dim_src, as_of, run_ts))
+        # Keys seen in the recent window, with their latest attributes over
+        # all stored hits (a late-delivered old hit must not win).
+        src = stg_all if first else stg_all.join(D.up_to(recent, as_of).select(key).distinct(), key, "left_semi")
+        written[name] = merge_into(store, name, build(src, as_of, run_ts))
 
     graph = I.fct_identity_graph(stg_all, as_of, run_ts, GRAPH_DAYS)
     written["fct_identity_graph"] = merge_into(store, "fct_identity_graph", graph)
