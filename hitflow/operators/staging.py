@@ -19,7 +19,6 @@ from hitflow.functions.columns import (
     surrogate_key,
     trim_ws,
     url_host,
-    url_path,
     utc_hour,
 )
 from hitflow.schema import HIT_FEED_SCHEMA, PASSTHROUGH_VARS, STAGING_COLUMNS
@@ -94,10 +93,10 @@ def _person_ids() -> list[tuple[Column, str]]:
     ]
 
 
-def party_id_col() -> Column:
+def party_id_col(legacy: Column | None = None) -> Column:
     ids = [c for c, _ in _person_ids()]
     mcid = F.nullif(F.col("marketing_cloud_visitor_id"), F.lit(""))
-    return F.coalesce(*ids, mcid, legacy_visitor_col())
+    return F.coalesce(*ids, mcid, legacy if legacy is not None else legacy_visitor_col())
 
 
 def party_source_col() -> Column:
@@ -113,10 +112,6 @@ def is_mobile_col() -> Column:
     return F.col("mobile_id").isNotNull()
 
 
-def page_sk_col() -> Column:
-    return surrogate_key(url_path("post_page_url"), F.col("post_pagename"))
-
-
 def device_sk_col() -> Column:
     return surrogate_key(F.col("browser"), F.col("os"), is_mobile_col())
 
@@ -125,22 +120,48 @@ def geo_sk_col() -> Column:
     return surrogate_key(F.col("country"), F.col("region"), F.col("city"))
 
 
-def channel_sk_col() -> Column:
-    return surrogate_key(attributed_source_col(), traffic_source_col())
-
-
 def campaign_sk_col() -> Column:
     return surrogate_key(F.col("post_campaign"))
 
 
+# Intermediate columns computed once per hit before the staging projection.
+# Regular expressions are not cheap, so Catalyst keeps them in this first
+# projection instead of repeating them in every key that uses them.
+PARTS = ("_legacy", "_page_host", "_page_raw_path", "_ref_host", "_traffic")
+
+
+def with_parts(raw: DataFrame) -> DataFrame:
+    """Raw hits plus the URL parts, legacy visitor ID and traffic source."""
+    from hitflow.functions.columns import URL_PATTERN
+
+    return raw.select(
+        "*",
+        legacy_visitor_col().alias("_legacy"),
+        url_host("post_page_url").alias("_page_host"),
+        F.regexp_extract(F.col("post_page_url"), URL_PATTERN, 2).alias("_page_raw_path"),
+        url_host("post_referrer").alias("_ref_host"),
+        traffic_source_col().alias("_traffic"),
+    )
+
+
+def _page_path() -> Column:
+    return F.when(F.col("_page_host").isNotNull() & (F.col("_page_raw_path") == ""), F.lit("/")).otherwise(
+        F.col("_page_raw_path")
+    )
+
+
 def staged_columns(run_ts: dt.datetime | None = None) -> dict[str, Column]:
-    """Every staging column as an expression over raw feed columns, in order."""
+    """Every staging column as an expression over raw columns plus `with_parts`, in order."""
+    legacy = F.col("_legacy")
+    stitched = F.coalesce(F.col("marketing_cloud_visitor_id"), legacy)
+    traffic = F.col("_traffic")
+    attributed = F.coalesce(F.col("post_campaign_source"), traffic)
     cols: dict[str, Column] = {
         "hit_id": hit_id_col(),
-        "visitor_id": legacy_visitor_col(),
+        "visitor_id": legacy,
         "mcid": F.col("marketing_cloud_visitor_id"),
-        "stitched_visitor_id": stitched_visitor_col(),
-        "session_id": session_id_col(),
+        "stitched_visitor_id": stitched,
+        "session_id": F.concat(stitched, F.lit("-"), F.col("visit_num").cast("string")),
         "event_timestamp": F.timestamp_seconds(F.col("hit_time_gmt")),
         "event_date": F.col("dt"),
         "event_hour": utc_hour("hit_time_gmt"),
@@ -150,17 +171,17 @@ def staged_columns(run_ts: dt.datetime | None = None) -> dict[str, Column]:
         "event_list": event_list_col(),
         "page_url": F.col("post_page_url"),
         "page_name": F.col("post_pagename"),
-        "page_host": url_host("post_page_url"),
-        "page_path": url_path("post_page_url"),
+        "page_host": F.col("_page_host"),
+        "page_path": _page_path(),
         "referrer_url": F.col("post_referrer"),
-        "referrer_host": url_host("post_referrer"),
-        "traffic_source": traffic_source_col(),
+        "referrer_host": F.col("_ref_host"),
+        "traffic_source": traffic,
         "search_engine": F.col("post_search_engine"),
         "search_keywords": F.col("post_keywords"),
         "campaign_id": F.col("post_campaign"),
         "campaign_source": F.col("post_campaign_source"),
         "campaign_medium": F.col("post_campaign_medium"),
-        "attributed_source": attributed_source_col(),
+        "attributed_source": attributed,
         "geo_country": F.col("country"),
         "geo_region": F.col("region"),
         "geo_city": F.col("city"),
@@ -169,17 +190,17 @@ def staged_columns(run_ts: dt.datetime | None = None) -> dict[str, Column]:
         "operating_system": F.col("os"),
         "is_mobile": is_mobile_col(),
         "revenue": product_revenue("post_product_list"),
-        "party_id": party_id_col(),
+        "party_id": party_id_col(legacy),
         "party_id_source": party_source_col(),
     }
     for v in PASSTHROUGH_VARS:
         cols[v] = F.col(v)
     cols.update(
         {
-            "page_sk": page_sk_col(),
+            "page_sk": surrogate_key(_page_path(), F.col("post_pagename")),
             "device_sk": device_sk_col(),
             "geo_sk": geo_sk_col(),
-            "channel_sk": channel_sk_col(),
+            "channel_sk": surrogate_key(attributed, traffic),
             "campaign_sk": campaign_sk_col(),
             "is_late_arrival": F.lit(False),
             "_loaded_at": F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp(),
@@ -191,7 +212,7 @@ def staged_columns(run_ts: dt.datetime | None = None) -> dict[str, Column]:
 
 def _select(raw: DataFrame, names: list[str]) -> DataFrame:
     cols = staged_columns(None)
-    return raw.select(*[cols[n].alias(n) for n in names])
+    return with_parts(raw).select(*[cols[n].alias(n) for n in names])
 
 
 # ---------------------------------------------------------------------------
@@ -289,7 +310,7 @@ def stage_hits(raw: DataFrame, run_ts: dt.datetime, extra_columns: tuple[str, ..
     `extra_columns` names further raw columns to pass through unchanged after
     the standard ones.
     """
-    deduped = dedupe_hits(raw)
+    deduped = with_parts(dedupe_hits(raw))
     cols = staged_columns(run_ts)
     out = [c.alias(n) for n, c in cols.items()]
     out += [F.col(c) for c in extra_columns if c not in cols]

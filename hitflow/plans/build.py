@@ -50,11 +50,13 @@ class RunTables:
         source_dir: str,
         as_of: dt.date | None = None,
         run_ts: dt.datetime | None = None,
+        staged: DataFrame | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self._as_of = as_of
         self._run_ts = run_ts
+        self._staged = staged
 
     def path(self, table: str) -> str:
         return os.path.join(self.source_dir, f"{table}.parquet")
@@ -85,8 +87,8 @@ class RunTables:
 
     @cached_property
     def stg(self) -> DataFrame:
-        """Staged hits of every feed date."""
-        return stage_hits(self.raw, self.run_ts)
+        """Staged hits of every feed date (the stored staging table when given)."""
+        return self._staged if self._staged is not None else stage_hits(self.raw, self.run_ts)
 
     @cached_property
     def stg_to_date(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitflow.operators.staging import staged_columns, valid_hits
+from hitflow.operators.staging import staged_columns, valid_hits, with_parts
 from hitflow.plans.storage import TableStore
 from hitflow.schema import HIT_FEED_SCHEMA
 
@@ -34,7 +34,7 @@ def stage_hit_stream(raw_stream: DataFrame, watermark: str = WATERMARK) -> DataF
     """Staged hits of a raw feed stream, deduplicated by hit ID within the watermark."""
     cols = staged_columns(None)
     cols["_loaded_at"] = F.current_timestamp()
-    staged = valid_hits(raw_stream).select(*[c.alias(n) for n, c in cols.items()])
+    staged = with_parts(valid_hits(raw_stream)).select(*[c.alias(n) for n, c in cols.items()])
     staged = staged.where(F.col("hit_id").isNotNull() & F.col("event_timestamp").isNotNull())
     return staged.withWatermark("event_timestamp", watermark).dropDuplicatesWithinWatermark(["hit_id"])
 
