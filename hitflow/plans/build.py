@@ -160,3 +160,61 @@ TABLE_ORDER = (
     "dim_visitor_profiles",
     "dim_party_profiles",
 )
+
+
+class StoredRunTables(RunTables):
+    """The tables of a run read from a table store instead of rebuilt from the feed."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, store, as_of: dt.date, run_ts: dt.datetime):
+        from hitflow.plans.refresh import read_table
+
+        super().__init__(spark, source_dir, as_of, run_ts, staged=read_table(store, "stg_events"))
+        self._store = store
+        self._read = read_table
+
+    def _stored(self, name: str) -> DataFrame:
+        return self._read(self._store, name)
+
+    @cached_property
+    def fct_events(self) -> DataFrame:
+        return self._stored("fct_events")
+
+    @cached_property
+    def fct_sessions(self) -> DataFrame:
+        return self._stored("fct_sessions")
+
+    @cached_property
+    def dim_pages(self) -> DataFrame:
+        return self._stored("dim_pages")
+
+    @cached_property
+    def dim_devices(self) -> DataFrame:
+        return self._stored("dim_devices")
+
+    @cached_property
+    def dim_channels(self) -> DataFrame:
+        return self._stored("dim_channels")
+
+    @cached_property
+    def dim_geos(self) -> DataFrame:
+        return self._stored("dim_geos")
+
+    @cached_property
+    def dim_campaigns(self) -> DataFrame:
+        return self._stored("dim_campaigns")
+
+    @cached_property
+    def fct_identity_graph(self) -> DataFrame:
+        return self._stored("fct_identity_graph")
+
+    @cached_property
+    def party_visitor_mapping(self) -> DataFrame:
+        return self._stored("party_visitor_mapping")
+
+    @cached_property
+    def dim_visitor_profiles(self) -> DataFrame:
+        return self._stored("dim_visitor_profiles")
+
+    @cached_property
+    def dim_party_profiles(self) -> DataFrame:
+        return self._stored("dim_party_profiles")

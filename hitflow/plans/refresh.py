@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hitflow.functions.columns import utc_date
@@ -88,16 +88,26 @@ def without_suppressed(stg: DataFrame, supp: DataFrame | None) -> DataFrame:
     return out.join(ids, out["stitched_visitor_id"] == ids["_sid"], "left_anti")
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """`df` with a row count collected while the next action runs (no extra pass)."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def merge_into(store: TableStore, table: str, source: DataFrame) -> int:
-    """Merge `source` into a stored table by the table's keys; return rows written."""
+    """Merge `source` into a stored table by the table's keys; return rows written.
+
+    The merged rows go to a new version folder, so the current version can be
+    read while the new one is written.
+    """
     keys, null_safe, part = MERGED[table]
     target = read_table(store, table)
+    source, obs = counted(source)
     merged = merge_upsert(target, source, keys, null_safe)
     if part == "valid_from_date":
         merged = merged.withColumn("valid_from_date", utc_date("valid_from"))
-    merged = merged.checkpoint()
     store.write_version(table, merged, part)
-    return source.count()
+    return int(obs.get["rows"])
 
 
 def refresh_sessions(store: TableStore, stg_all: DataFrame, touched: DataFrame | None, as_of: dt.date) -> int:
@@ -108,13 +118,15 @@ def refresh_sessions(store: TableStore, stg_all: DataFrame, touched: DataFrame |
     fresh = FA.sessions_from_hits(hits)
     stored = read_table(store, "fct_sessions")
     if stored is None or touched is None:
-        rows = fresh.checkpoint()
+        rows, obs = counted(fresh)
         store.overwrite_partitions("fct_sessions", rows, "session_date", ("visitor_id", "session_id"), "session_id")
-        return rows.count()
+        return int(obs.get["rows"])
     stored = stored.select(*FA.SESSION_FACT_COLUMNS)
     old = stored.join(touched, "session_id", "left_semi")
     affected = old.select("session_date").unionByName(fresh.select("session_date")).distinct()
     keep = stored.join(affected, "session_date", "left_semi").join(touched, "session_id", "left_anti")
+    # The new rows read the partitions they replace, so cut the lineage first.
+    fresh = fresh.checkpoint()
     rows = keep.unionByName(fresh).checkpoint()
     dates = {str(r[0]) for r in affected.collect()}
     present = {str(r[0]) for r in rows.select("session_date").distinct().collect()}
@@ -137,20 +149,23 @@ def incremental_refresh(raw: DataFrame, store: TableStore, as_of: dt.date, run_t
         feed = feed.where(F.col("dt") >= F.lit(lo))
     written: dict[str, int] = {}
 
-    staged = without_suppressed(stage_hits(feed, run_ts), suppressed(store)).checkpoint()
-    written["stg_events"] = staged.count()
+    staged, obs = counted(without_suppressed(stage_hits(feed, run_ts), suppressed(store)))
     store.overwrite_partitions("stg_events", staged, "event_date", ("visitor_id", "session_id"), "hit_id")
+    written["stg_events"] = int(obs.get["rows"])
     stg_all = read_table(store, "stg_events")
+    staged_dates = stg_all
+    if lo is not None:
+        staged_dates = stg_all.where(F.col("event_date").between(F.lit(lo), F.lit(as_of)))
 
     fact_lo = None if first else as_of - dt.timedelta(days=FACT_DAYS)
     ev_src = D.up_to(stg_all, as_of)
     if fact_lo is not None:
         ev_src = ev_src.where(F.col("event_date") >= F.lit(fact_lo))
-    events = FA.fct_events(ev_src).checkpoint()
-    written["fct_events"] = events.count()
+    events, obs = counted(FA.fct_events(ev_src))
     store.overwrite_partitions("fct_events", events, "event_date", ("visitor_id", "session_id"), "event_id")
+    written["fct_events"] = int(obs.get["rows"])
 
-    touched = None if first else staged.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    touched = None if first else staged_dates.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     written["fct_sessions"] = refresh_sessions(store, stg_all, touched, as_of)
 
     recent = stg_all.where(F.col("event_date") >= F.lit(as_of - dt.timedelta(days=DIMENSION_DAYS)))

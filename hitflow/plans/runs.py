@@ -437,3 +437,10 @@ def run_party_profile_history_scd2(spark: SparkSession, source_dir: str) -> Data
 
     t = tables(spark, source_dir)
     return party_profile_history(t.stg, _store(spark, "party-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
+
+
+def run_daily_reporting_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly workload over a fresh store: refresh, reports, column tests, reconciliation."""
+    from hitflow.plans.reporting import daily_reporting_run
+
+    return daily_reporting_run(spark, source_dir, _store(spark, "nightly"))

@@ -142,12 +142,17 @@ def write_clustered(
 ) -> None:
     """Write by day, with rows ordered by their lookup keys inside each day.
 
-    A range repartition on (day, keys..., tie_breaker) gives each task a
-    contiguous key range, so files are clustered by key and a hot key (one
-    visitor or session) can still be split across tasks by the tie-breaker.
+    A REBALANCE on (day, first key) hash-distributes rows so that each file
+    holds a slice of the key space; adaptive execution splits a skewed
+    partition (a crawler visitor with a large share of a day) into several
+    tasks and merges small ones, without the extra sampling pass a range
+    repartition would run over the whole input.  Rows are then sorted by the
+    keys within each task, so Parquet row-group statistics on the keys allow
+    skipping.  `tie_breaker` only orders rows further inside a file.
     """
-    keys = [partition_col, *cluster_by] + ([tie_breaker] if tie_breaker else [])
-    out = df.repartitionByRange(*keys).sortWithinPartitions(partition_col, *cluster_by)
+    lead = [partition_col, *cluster_by[:1]]
+    order = [partition_col, *cluster_by] + ([tie_breaker] if tie_breaker else [])
+    out = df.hint("rebalance", *lead).sortWithinPartitions(*order)
     w = out.write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
