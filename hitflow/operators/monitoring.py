@@ -153,3 +153,40 @@ FROM query_jobs
 WHERE creation_time >= {run_ts} - INTERVAL 24 HOUR AND job_type = 'QUERY' AND contains(query, {table})
 ORDER BY total_bytes_billed DESC NULLS LAST, job_id ASC LIMIT {limit}
 """
+
+
+def stored_partition_sizes(spark, table_path: str, partition_col: str = "event_date", limit: int = 30) -> DataFrame:
+    """Rows, file bytes and last change of the newest partitions of a stored table.
+
+    Reads only Parquet file metadata columns (`_metadata`) and the partition
+    column: rows are counted per file, each file's size is taken once.
+    """
+    df = spark.read.parquet(table_path)
+    files = df.select(
+        F.col(partition_col).alias("p"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+    per_file = files.groupBy("p", "file").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"), F.max("modified").alias("modified")
+    )
+    return (
+        per_file.groupBy("p")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.sum("bytes").alias("total_bytes"),
+            F.count(F.lit(1)).alias("files"),
+            F.max("modified").alias("last_modified_time"),
+        )
+        .select(
+            F.date_format("p", "yyyyMMdd").alias("partition_id"),
+            "total_rows",
+            "total_bytes",
+            "files",
+            (F.col("total_bytes") / F.lit(GIB)).alias("size_gb"),
+            "last_modified_time",
+        )
+        .orderBy(F.col("partition_id").desc())
+        .limit(limit)
+    )

@@ -223,3 +223,43 @@ def scd2_merge(
         F.lit(True).alias("is_current"),
     )
     return closed, keep.unionByName(opened)
+
+
+def salted_visitor_profiles(
+    stg: DataFrame, as_of: dt.date | None, run_ts: dt.datetime, days: int | None = 14, buckets: int = 16
+) -> DataFrame:
+    """Visitor profiles computed in two stages, for visitors with millions of hits.
+
+    Stage one groups by (visitor, salt) where the salt is a hash of the
+    session ID, so one crawler's hits spread over `buckets` tasks and every
+    session falls in exactly one bucket: session counts add up exactly.  The
+    distinct dates of each bucket (at most one per day) are combined in stage
+    two.  The result equals `visitor_profiles`.
+    """
+    hits = trailing(stg, as_of, days).withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(buckets)))
+    part = hits.groupBy(F.col("stitched_visitor_id").alias("visitor_id"), "_salt").agg(
+        F.min("event_timestamp").alias("first_seen_ts"),
+        F.max("event_timestamp").alias("last_seen_ts"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count(F.lit(1)).alias("events"),
+        F.collect_set("event_date").alias("dates"),
+        F.max("geo_country").alias("country"),
+        F.max("browser_name").alias("browser"),
+        F.max("traffic_source").alias("channel"),
+        F.sum(F.col("revenue").cast(REVENUE_DECIMAL)).alias("rev"),
+        F.bool_or("is_late_arrival").alias("late"),
+    )
+    agg = part.groupBy("visitor_id").agg(
+        F.min("first_seen_ts").alias("first_seen_ts"),
+        F.max("last_seen_ts").alias("last_seen_ts"),
+        F.sum("sessions").alias("lifetime_sessions"),
+        F.sum("events").alias("lifetime_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("dates")))).cast("long").alias("lifetime_visits"),
+        F.max("country").alias("preferred_country"),
+        F.max("browser").alias("preferred_browser"),
+        F.max("channel").alias("preferred_channel"),
+        F.coalesce(F.sum("rev"), F.lit(0).cast(REVENUE_DECIMAL)).cast("double").alias("lifetime_revenue"),
+        F.bool_or("late").alias("has_late_arrivals"),
+    )
+    agg = agg.withColumn("visitor_sk", surrogate_key(F.col("visitor_id"), ts_key_part("first_seen_ts")))
+    return stamp(agg, run_ts).select(*VISITOR_PROFILE_COLUMNS)

@@ -444,3 +444,19 @@ def run_daily_reporting_run(spark: SparkSession, source_dir: str) -> DataFrame:
     from hitflow.plans.reporting import daily_reporting_run
 
     return daily_reporting_run(spark, source_dir, _store(spark, "nightly"))
+
+
+def run_salted_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor profiles with salted two-stage aggregation (equal to the plain build)."""
+    t = tables(spark, source_dir)
+    return P.salted_visitor_profiles(t.stg, t.as_of, t.run_ts, days=14, buckets=16)
+
+
+def run_stored_partition_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the feed into storage, then report its newest 30 day partitions from file metadata."""
+    from hitflow.plans.maintenance import write_staging
+
+    t = tables(spark, source_dir)
+    store = _store(spark, "partition-sizes")
+    write_staging(store, t.raw, t.run_ts)
+    return M.stored_partition_sizes(spark, store.path("stg_events"), "event_date", 30)
