@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, adaptive execution
-# (partition coalescing and skew-join splitting), and shuffle partitions sized
-# by the caller for the data volume.
+# (partition coalescing, skew-join splitting, rebalanced writes), dynamic
+# partition overwrite and a RocksDB state store; shuffle partitions are sized
+# by the caller for the data volume (about one per 128 MB shuffled; adaptive
+# execution coalesces small ones).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",
+    # Streaming deduplication keeps up to the watermark (21 days) of hit IDs
+    # in state: RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

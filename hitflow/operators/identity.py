@@ -48,9 +48,15 @@ def recent_party_hits(stg: DataFrame, as_of: dt.date, days: int | None) -> DataF
     return hits
 
 
+# Relative standard deviation of approximate distinct counts: HyperLogLog++
+# with 2^13 registers, about 1.15% standard error, so a 5% error is more than
+# four standard errors away.
+APPROX_RSD = 0.015
+
+
 def distinct_count(c: str, exact: bool) -> Column:
-    """Distinct count: exact, or HyperLogLog++ with 1% relative error."""
-    return F.count_distinct(F.col(c)) if exact else F.approx_count_distinct(c, 0.01)
+    """Distinct count: exact, or HyperLogLog++ (fixed memory per group)."""
+    return F.count_distinct(F.col(c)) if exact else F.approx_count_distinct(c, APPROX_RSD)
 
 
 GRAPH_KEYS = ("party_id", "visitor_id", "mcid", "legacy_visitor_id", "identity_source")

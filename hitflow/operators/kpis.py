@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitflow.functions.columns import decimal_sum, pct, round2
-from hitflow.operators.identity import CONFIDENCE_ORDER
+from hitflow.operators.identity import APPROX_RSD, CONFIDENCE_ORDER
 from hitflow.operators.profiles import latest_rows
 
 
@@ -25,7 +25,7 @@ def between_days(df: DataFrame, date_col: str, as_of: dt.date, days: int) -> Dat
 
 def daily_active_users(events: DataFrame, as_of: dt.date, days: int = 30, exact: bool = True) -> DataFrame:
     """Per date: distinct visitors, hits, distinct sessions and revenue, newest first."""
-    distinct = F.count_distinct if exact else (lambda c: F.approx_count_distinct(c, 0.01))
+    distinct = F.count_distinct if exact else (lambda c: F.approx_count_distinct(c, APPROX_RSD))
     return (
         between_days(events, "event_date", as_of, days)
         .groupBy("event_date")
@@ -40,7 +40,7 @@ def daily_active_users(events: DataFrame, as_of: dt.date, days: int = 30, exact:
 
 
 def approx_daily_active_users(events: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    """Daily active users with HyperLogLog++ distinct counts (1% relative error).
+    """Daily active users with HyperLogLog++ distinct counts (about 1.15% standard error).
 
     One hash aggregate with fixed-size sketches per date: no Expand and a
     single exchange, for dashboards over very large event tables.

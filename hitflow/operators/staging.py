@@ -93,15 +93,21 @@ def _person_ids() -> list[tuple[Column, str]]:
     ]
 
 
-def party_id_col(legacy: Column | None = None) -> Column:
-    ids = [c for c, _ in _person_ids()]
+def _person_id_cols(precomputed: bool) -> list[tuple[Column, str]]:
+    if precomputed:
+        return [(F.col(f"_{label}"), label) for _, label in _person_ids()]
+    return _person_ids()
+
+
+def party_id_col(legacy: Column | None = None, precomputed: bool = False) -> Column:
+    ids = [c for c, _ in _person_id_cols(precomputed)]
     mcid = F.nullif(F.col("marketing_cloud_visitor_id"), F.lit(""))
     return F.coalesce(*ids, mcid, legacy if legacy is not None else legacy_visitor_col())
 
 
-def party_source_col() -> Column:
+def party_source_col(precomputed: bool = False) -> Column:
     expr = None
-    for c, label in _person_ids():
+    for c, label in _person_id_cols(precomputed):
         expr = F.when(c.isNotNull(), F.lit(label)) if expr is None else expr.when(c.isNotNull(), F.lit(label))
     return expr.when(F.col("marketing_cloud_visitor_id").isNotNull(), F.lit("mcid")).otherwise(
         F.lit("legacy_visitor")
@@ -127,7 +133,7 @@ def campaign_sk_col() -> Column:
 # Intermediate columns computed once per hit before the staging projection.
 # Regular expressions are not cheap, so Catalyst keeps them in this first
 # projection instead of repeating them in every key that uses them.
-PARTS = ("_legacy", "_page_host", "_page_raw_path", "_ref_host", "_traffic")
+PARTS = ("_legacy", "_page_host", "_page_raw_path", "_ref_host", "_traffic", "_crm", "_loyalty", "_login")
 
 
 def with_parts(raw: DataFrame) -> DataFrame:
@@ -141,6 +147,7 @@ def with_parts(raw: DataFrame) -> DataFrame:
         F.regexp_extract(F.col("post_page_url"), URL_PATTERN, 2).alias("_page_raw_path"),
         url_host("post_referrer").alias("_ref_host"),
         traffic_source_col().alias("_traffic"),
+        *[c.alias(f"_{label}") for c, label in _person_ids()],
     )
 
 
@@ -190,8 +197,8 @@ def staged_columns(run_ts: dt.datetime | None = None) -> dict[str, Column]:
         "operating_system": F.col("os"),
         "is_mobile": is_mobile_col(),
         "revenue": product_revenue("post_product_list"),
-        "party_id": party_id_col(legacy),
-        "party_id_source": party_source_col(),
+        "party_id": party_id_col(legacy, precomputed=True),
+        "party_id_source": party_source_col(precomputed=True),
     }
     for v in PASSTHROUGH_VARS:
         cols[v] = F.col(v)

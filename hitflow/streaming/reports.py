@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hitflow.functions.columns import REVENUE_DECIMAL
 from hitflow.operators import dimensions as D
 from hitflow.operators import quality as Q
+from hitflow.operators.identity import APPROX_RSD
 from hitflow.plans.refresh import MERGED, merge_into, read_table
 from hitflow.plans.storage import TableStore
 from hitflow.streaming.hits import WATERMARK
@@ -30,7 +31,7 @@ def hourly_traffic_agg(staged: DataFrame) -> DataFrame:
     w = F.window("event_timestamp", "1 hour")
     return staged.groupBy(w.alias("w")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("visitor_id", 0.01).alias("unique_visitors"),
+        F.approx_count_distinct("visitor_id", APPROX_RSD).alias("unique_visitors"),
         _revenue_sum(),
     ).select(
         F.col("w.start").alias("window_start"),
