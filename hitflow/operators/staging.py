@@ -81,10 +81,6 @@ def traffic_source_col() -> Column:
     )
 
 
-def attributed_source_col() -> Column:
-    return F.coalesce(F.col("post_campaign_source"), traffic_source_col())
-
-
 def _person_ids() -> list[tuple[Column, str]]:
     return [
         (F.nullif(trim_ws("post_evar1"), F.lit("")), "crm"),

@@ -21,6 +21,7 @@ from hitflow.operators import dimensions as D
 from hitflow.operators import facts as FA
 from hitflow.operators import identity as I
 from hitflow.operators import profiles as P
+from hitflow.operators.lookback import lookback_window
 from hitflow.operators.staging import stage_hits
 from hitflow.plans.storage import TableStore, merge_upsert
 from hitflow.schema import STAGING_COLUMNS
@@ -110,9 +111,25 @@ def merge_into(store: TableStore, table: str, source: DataFrame) -> int:
     return int(obs.get["rows"])
 
 
-def refresh_sessions(store: TableStore, stg_all: DataFrame, touched: DataFrame | None, as_of: dt.date) -> int:
-    """Recompute touched sessions from all their stored hits and upsert them by session_id."""
-    hits = D.up_to(stg_all, as_of).where(F.col("session_id").isNotNull())
+def refresh_sessions(
+    store: TableStore,
+    stg_all: DataFrame,
+    touched: DataFrame | None,
+    as_of: dt.date,
+    max_delivery_lag_days: int | None = None,
+) -> int:
+    """Recompute touched sessions from all their stored hits and upsert them by session_id.
+
+    By default every stored date is searched for the touched sessions' hits.
+    When the feed guarantees that hits arrive at most `max_delivery_lag_days`
+    after they happen, only dates from the refresh window's start minus that
+    lag can hold them, and the scan is pruned to those partitions.
+    """
+    lo = None
+    if touched is not None and max_delivery_lag_days is not None:
+        lo = as_of - dt.timedelta(days=STAGING_DAYS + max_delivery_lag_days)
+    hits = lookback_window(stg_all, "event_date", as_of, None if lo is None else (as_of - lo).days)
+    hits = hits.where(F.col("session_id").isNotNull())
     if touched is not None:
         hits = hits.join(touched, "session_id", "left_semi")
     fresh = FA.sessions_from_hits(hits)
@@ -136,17 +153,23 @@ def refresh_sessions(store: TableStore, stg_all: DataFrame, touched: DataFrame |
     return fresh.count()
 
 
-def incremental_refresh(raw: DataFrame, store: TableStore, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+def incremental_refresh(
+    raw: DataFrame,
+    store: TableStore,
+    as_of: dt.date,
+    run_ts: dt.datetime,
+    max_delivery_lag_days: int | None = None,
+) -> DataFrame:
     """Build (on empty storage) or refresh all twelve tables for one run date.
 
     Returns one row per table: rows written by this run and rows stored after it.
+    `max_delivery_lag_days`, when the feed guarantees one, bounds how far back
+    the session refresh looks for the other hits of touched sessions.
     """
     spark = raw.sparkSession
     first = not store.has("stg_events")
     lo = None if first else as_of - dt.timedelta(days=STAGING_DAYS)
-    feed = raw.where(F.col("dt") <= F.lit(as_of))
-    if lo is not None:
-        feed = feed.where(F.col("dt") >= F.lit(lo))
+    feed = lookback_window(raw, "dt", as_of, None if first else STAGING_DAYS)
     written: dict[str, int] = {}
 
     staged, obs = counted(without_suppressed(stage_hits(feed, run_ts), suppressed(store)))
@@ -166,7 +189,7 @@ def incremental_refresh(raw: DataFrame, store: TableStore, as_of: dt.date, run_t
     written["fct_events"] = int(obs.get["rows"])
 
     touched = None if first else staged_dates.where(F.col("session_id").isNotNull()).select("session_id").distinct()
-    written["fct_sessions"] = refresh_sessions(store, stg_all, touched, as_of)
+    written["fct_sessions"] = refresh_sessions(store, stg_all, touched, as_of, max_delivery_lag_days)
 
     recent = stg_all.where(F.col("event_date") >= F.lit(as_of - dt.timedelta(days=DIMENSION_DAYS)))
     for name, key, build in (

@@ -14,9 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitflow.operators import dimensions as D
 from hitflow.operators import explore as E
-from hitflow.operators import facts as FA
 from hitflow.operators import identity as I
 from hitflow.operators import kpis as K
 from hitflow.operators import monitoring as M

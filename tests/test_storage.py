@@ -116,3 +116,15 @@ def test_unknown_visitor_deletes_nothing(spark, small):
     incremental_refresh(t.raw, store, t.as_of, t.run_ts).collect()
     report = erase_visitor(store, ["no-such-visitor"], t.as_of, t.run_ts).collect()
     assert all(r.rows_deleted == 0 for r in report)
+
+
+def test_lag_bounded_session_refresh_equals_full_search(spark, small):
+    t = RunTables(spark, small)
+    start = t.as_of - dt.timedelta(days=2)
+    results = []
+    for lag in (None, 30):
+        store = TableStore.create(spark, "test-lag")
+        incremental_refresh(t.raw, store, start, t.run_ts).collect()
+        incremental_refresh(t.raw, store, t.as_of, t.run_ts, max_delivery_lag_days=lag).collect()
+        results.append(rows(read_table(store, "fct_sessions")))
+    assert results[0] == results[1]
