@@ -95,18 +95,31 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+# Snapshot tables: the merge key includes valid_from, so a snapshot can only
+# match rows of its own valid_from date.  They are stored in place by that
+# date and a run replaces only its own date partition, never the history.
+SNAPSHOT_TABLES = ("dim_visitor_profiles", "dim_party_profiles")
+
+
 def merge_into(store: TableStore, table: str, source: DataFrame) -> int:
     """Merge `source` into a stored table by the table's keys; return rows written.
 
-    The merged rows go to a new version folder, so the current version can be
-    read while the new one is written.
+    Snapshot tables rewrite only the valid_from dates present in `source`.
+    Other merged tables go to a new version folder, so the current version can
+    be read while the new one is written.
     """
     keys, null_safe, part = MERGED[table]
+    if table in SNAPSHOT_TABLES:
+        src = source.withColumn("valid_from_date", utc_date("valid_from")).checkpoint()
+        dates = [r[0] for r in src.select("valid_from_date").distinct().collect()]
+        stored = store.read(table)
+        old = None if stored is None else stored.where(F.col("valid_from_date").isin(dates))
+        merged = merge_upsert(old, src, keys, null_safe).checkpoint()
+        store.overwrite_partitions(table, merged, "valid_from_date", (keys[0],))
+        return src.count()
     target = read_table(store, table)
     source, obs = counted(source)
     merged = merge_upsert(target, source, keys, null_safe)
-    if part == "valid_from_date":
-        merged = merged.withColumn("valid_from_date", utc_date("valid_from"))
     store.write_version(table, merged, part)
     return int(obs.get["rows"])
 

@@ -150,7 +150,7 @@ def write_clustered(
     keys within each task, so Parquet row-group statistics on the keys allow
     skipping.  `tie_breaker` only orders rows further inside a file.
     """
-    lead = [partition_col, *cluster_by[:1]]
+    lead = [partition_col, *list(cluster_by)[:1]]
     order = [partition_col, *cluster_by] + ([tie_breaker] if tie_breaker else [])
     out = df.hint("rebalance", *lead).sortWithinPartitions(*order)
     w = out.write.mode("overwrite").partitionBy(partition_col)
