@@ -101,22 +101,27 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 SNAPSHOT_TABLES = ("dim_visitor_profiles", "dim_party_profiles")
 
 
-def merge_into(store: TableStore, table: str, source: DataFrame) -> int:
+def merge_into(store: TableStore, table: str, source: DataFrame, run_ts: dt.datetime | None = None) -> int:
     """Merge `source` into a stored table by the table's keys; return rows written.
 
-    Snapshot tables rewrite only the valid_from dates present in `source`.
-    Other merged tables go to a new version folder, so the current version can
-    be read while the new one is written.
+    Snapshot tables rewrite only the valid_from date of the snapshot (the date
+    of `run_ts` when given, else the dates found in `source`).  Other merged
+    tables go to a new version folder, so the current version can be read
+    while the new one is written.
     """
     keys, null_safe, part = MERGED[table]
     if table in SNAPSHOT_TABLES:
-        src = source.withColumn("valid_from_date", utc_date("valid_from")).checkpoint()
-        dates = [r[0] for r in src.select("valid_from_date").distinct().collect()]
+        src, obs = counted(source.withColumn("valid_from_date", utc_date("valid_from")))
+        if run_ts is not None:
+            dates = [(run_ts.replace(tzinfo=None) if run_ts.tzinfo is None else run_ts.astimezone(dt.timezone.utc)).date()]
+        else:
+            dates = [r[0] for r in src.select("valid_from_date").distinct().collect()]
         stored = store.read(table)
         old = None if stored is None else stored.where(F.col("valid_from_date").isin(dates))
+        # The merged rows replace partitions they read from: materialise first.
         merged = merge_upsert(old, src, keys, null_safe).checkpoint()
         store.overwrite_partitions(table, merged, "valid_from_date", (keys[0],))
-        return src.count()
+        return int(obs.get["rows"])
     target = read_table(store, table)
     source, obs = counted(source)
     merged = merge_upsert(target, source, keys, null_safe)
@@ -223,11 +228,11 @@ def incremental_refresh(
         store, "party_visitor_mapping", I.party_visitor_mapping(stg_all, as_of, run_ts, BRIDGE_DAYS)
     )
     written["dim_visitor_profiles"] = merge_into(
-        store, "dim_visitor_profiles", P.visitor_profiles(stg_all, as_of, run_ts, VISITOR_PROFILE_DAYS)
+        store, "dim_visitor_profiles", P.visitor_profiles(stg_all, as_of, run_ts, VISITOR_PROFILE_DAYS), run_ts
     )
     party_graph = graph if PARTY_PROFILE_DAYS == GRAPH_DAYS else I.fct_identity_graph(stg_all, as_of, run_ts, PARTY_PROFILE_DAYS)
     written["dim_party_profiles"] = merge_into(
-        store, "dim_party_profiles", P.party_profiles(stg_all, party_graph, as_of, run_ts, PARTY_PROFILE_DAYS)
+        store, "dim_party_profiles", P.party_profiles(stg_all, party_graph, as_of, run_ts, PARTY_PROFILE_DAYS), run_ts
     )
 
     order = ["stg_events", "fct_events", "fct_sessions", *MERGED]
