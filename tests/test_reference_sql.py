@@ -74,3 +74,13 @@ def test_one_day_reports(spark, folder):
     assert_same(runs.run_traffic_source_analysis(spark, folder), con, over_run(E.TRAFFIC_SOURCE_ANALYSIS_SQL, day=day, limit=25))
     assert_same(runs.run_reconcile_staging_marts(spark, folder), con, over_run(V.RECONCILE_STAGING_MARTS_SQL, day=day))
     assert_same(runs.run_session_quality_checks(spark, folder), con, over_run(Q.SESSION_QUALITY_CHECKS_SQL, day=day, limit=100))
+
+
+def test_profile_replays(spark, folder):
+    from hitflow.plans import history as HI
+    from hitflow.plans.reference import days_before, run_params
+
+    con = duck(folder)
+    period = {"start": days_before(runs.HISTORY_DAYS), "end": run_params()["as_of"]}
+    assert_same(runs.run_current_visitor_profiles(spark, folder), con, over_run(HI.CURRENT_VISITOR_PROFILES_SQL, **period))
+    assert_same(runs.run_profile_history_scd2(spark, folder), con, over_run(HI.VISITOR_PROFILE_HISTORY_SQL, **period))
