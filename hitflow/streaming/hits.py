@@ -68,3 +68,23 @@ def staged_table(spark: SparkSession, store: TableStore, table: str = "stg_strea
 def staged_stream(spark: SparkSession, store: TableStore, schema: StructType, table: str = "stg_stream") -> DataFrame:
     """The staged table read back as a stream (for downstream streaming reports)."""
     return spark.readStream.schema(schema).option("basePath", store.path(table)).parquet(store.path(table))
+
+
+def _first_delivered_sql() -> str:
+    from hitflow.operators.staging_sql import STAGED_EXPRESSIONS, raw_projection_sql
+
+    first = """
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, row_number() OVER (PARTITION BY hitid_high || '-' || hitid_low ORDER BY dt ASC) AS _rank
+  FROM hit_data
+  WHERE (exclude_hit IS NULL OR exclude_hit = 0) AND hitid_high || '-' || hitid_low IS NOT NULL
+    AND hit_time_gmt IS NOT NULL
+) WHERE _rank = 1
+"""
+    names = [n for n in STAGED_EXPRESSIONS if n != "_loaded_at"]
+    return raw_projection_sql(names, f"({first}) AS first_delivered")
+
+
+# Reference SQL of the stream-staged hits (first delivery of each hit ID wins;
+# copies within one delivery are identical), without the load time.
+STREAM_STAGED_HITS_SQL = _first_delivered_sql()

@@ -10,6 +10,8 @@ run per micro-batch (`foreachBatch`) against stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,11 @@ def session_window_agg(staged: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 def run_window_stream(
     stream: DataFrame, store: TableStore, table: str, build, watermark: str = WATERMARK
-) -> None:
-    """Run an append-mode event-time aggregation to completion into a Parquet table."""
+) -> dt.datetime | None:
+    """Run an append-mode event-time aggregation to completion into a Parquet table.
+
+    Returns the stream's final watermark (None before any event time was seen).
+    """
     q = (
         build(stream.withWatermark("event_timestamp", watermark))
         .writeStream.format("parquet")
@@ -72,19 +77,44 @@ def run_window_stream(
         .start(store.path(table))
     )
     q.awaitTermination()
+    progress = q.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def open_hourly_candidates(staged: DataFrame, watermark: dt.datetime | None) -> DataFrame:
+    """Hits that can belong to an hourly window still open at `watermark`."""
+    if watermark is None:
+        return staged
+    return staged.where(F.col("event_timestamp") >= F.lit(watermark - dt.timedelta(hours=1)))
+
 
+def open_session_candidates(staged: DataFrame, watermark: dt.datetime | None, gap_minutes: int = 30) -> DataFrame:
+    """All hits of visitors with a hit recent enough to be in a session still open at `watermark`."""
+    if watermark is None:
+        return staged
+    recent = staged.where(F.col("event_timestamp") > F.lit(watermark - dt.timedelta(minutes=gap_minutes)))
+    return staged.join(recent.select("stitched_visitor_id").distinct(), "stitched_visitor_id", "left_semi")
 
-def finish_open(spark: SparkSession, store: TableStore, table: str, staged: DataFrame, build, keys: list[str]) -> DataFrame:
+
+def finish_open(
+    spark: SparkSession, store: TableStore, table: str, candidates: DataFrame, build, keys: list[str]
+) -> DataFrame:
     """Emitted windows plus the ones still open when a bounded run ended.
 
-    The open ones are computed in batch from the staged hits and added only
-    when the stream has not emitted that key yet.
+    The open ones are computed in batch from the candidate hits and added
+    only when the stream has not emitted that key yet.  The batch windows are
+    materialised before the anti-join: pushing the anti-join below a session
+    window aggregation would compare it with per-hit windows before they are
+    merged.
     """
     emitted = spark.read.parquet(store.path(table)) if store.exists_path(store.path(table)) else None
-    full = build(staged)
+    full = build(candidates)
     if emitted is None:
         return full
-    rest = full.join(emitted.select(*keys), keys, "left_anti")
+    rest = full.checkpoint().join(emitted.select(*keys), keys, "left_anti")
     return emitted.select(*full.columns).unionByName(rest)
 
 
@@ -147,3 +177,30 @@ def run_dimension_upsert(stream: DataFrame, store: TableStore) -> DataFrame:
     spark = stream.sparkSession
     rows = [(name, read_table(store, name).count()) for name in DIMENSIONS if name in MERGED]
     return spark.createDataFrame(rows, "dimension string, rows long")
+
+
+def _stream_sql() -> tuple[str, str]:
+    from hitflow.operators.quality import EVENT_VOLUME_TRENDS_SQL
+
+    alerts = EVENT_VOLUME_TRENDS_SQL.replace("FROM stg WHERE event_date >= {as_of} - {days}", "FROM stg_stream")
+    assert alerts != EVENT_VOLUME_TRENDS_SQL
+    sessions = """
+WITH h AS (
+  SELECT stitched_visitor_id, event_timestamp, revenue,
+    CASE WHEN epoch(event_timestamp) - epoch(lag(event_timestamp) OVER w) <= 1800 THEN 0 ELSE 1 END AS n
+  FROM stg_stream WHERE stitched_visitor_id IS NOT NULL
+  WINDOW w AS (PARTITION BY stitched_visitor_id ORDER BY event_timestamp)
+), i AS (
+  SELECT *, sum(n) OVER (PARTITION BY stitched_visitor_id ORDER BY event_timestamp ROWS UNBOUNDED PRECEDING) AS s
+  FROM h
+)
+SELECT stitched_visitor_id, min(event_timestamp) AS session_start,
+  max(event_timestamp) + INTERVAL 30 MINUTE AS session_end, count(*)::BIGINT AS hits,
+  sum(revenue::DECIMAL(38,9))::DOUBLE AS revenue
+FROM i GROUP BY stitched_visitor_id, s
+"""
+    return alerts, sessions
+
+
+# Reference SQL over the stream-staged hits `stg_stream`.
+STREAM_VOLUME_ALERTS_SQL, STREAM_SESSION_WINDOWS_SQL = _stream_sql()
