@@ -166,3 +166,11 @@ DEDUPE_HITS_SQL = DEDUPED_HITS_SQL
 def with_staged(query: str, *more: tuple[str, str]) -> str:
     """Prefix a query with the CTE `stg` (staged hits) and further CTEs."""
     return with_ctes([("stg", STAGED_HITS_SQL), *more], query)
+
+
+def staged_hits_sql(feed_filter: str | None = None) -> str:
+    """The staged-hit SQL over the feed rows matching `feed_filter` (SQL predicate)."""
+    if feed_filter is None:
+        return STAGED_HITS_SQL
+    assert STAGED_HITS_SQL.count("FROM hit_data") == 1
+    return STAGED_HITS_SQL.replace("FROM hit_data", f"FROM (SELECT * FROM hit_data WHERE {feed_filter}) AS hit_data")

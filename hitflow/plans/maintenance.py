@@ -48,3 +48,15 @@ def run_column_tests(tables: dict[str, DataFrame], store: TableStore, raise_on_f
     if failing and raise_on_failure:
         raise AssertionError(f"{len(failing)} column tests failed: {failing}")
     return results
+
+
+def _append_columns_sql() -> str:
+    from hitflow.operators.staging_sql import STAGED_EXPRESSIONS, staged_hits_sql
+
+    before = staged_hits_sql("dt < {as_of}")
+    cols = ", ".join("NULL::VARCHAR AS post_evar50" if c == "post_evar50" else c for c in STAGED_EXPRESSIONS)
+    return f"SELECT {cols} FROM ({before})\nUNION ALL\n{staged_hits_sql('dt = {as_of}')}"
+
+
+# Reference SQL: staging written without post_evar50 before as_of, with it on as_of.
+APPEND_NEW_COLUMNS_SQL = _append_columns_sql()

@@ -128,3 +128,20 @@ def test_lag_bounded_session_refresh_equals_full_search(spark, small):
         incremental_refresh(t.raw, store, t.as_of, t.run_ts, max_delivery_lag_days=lag).collect()
         results.append(rows(read_table(store, "fct_sessions")))
     assert results[0] == results[1]
+
+
+def test_schema_evolution_and_erasure_requests_match_reference_sql(spark, small):
+    from support import assert_same, duck
+
+    from hitflow.operators.sqltext import with_ctes
+    from hitflow.operators.staging_sql import staged_hits_sql
+    from hitflow.plans import runs
+    from hitflow.plans.erasure import PROCESS_ERASURE_REQUESTS_SQL
+    from hitflow.plans.maintenance import APPEND_NEW_COLUMNS_SQL
+    from hitflow.plans.reference import fill, run_params
+
+    con = duck(small)
+    run = run_params()
+    assert_same(runs.run_append_new_columns(spark, small), con, fill(APPEND_NEW_COLUMNS_SQL, **run))
+    stg = fill(staged_hits_sql("dt <= {as_of}"), **run)
+    assert_same(runs.run_process_erasure_requests(spark, small), con, with_ctes([("stg", stg)], PROCESS_ERASURE_REQUESTS_SQL))
