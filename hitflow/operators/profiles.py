@@ -18,7 +18,7 @@ from hitflow.functions.columns import REVENUE_DECIMAL, surrogate_key, ts_key_par
 from hitflow.operators.identity import distinct_count, party_primary_visitor
 
 # Upper bound of an open version.
-OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
+OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 VISITOR_PROFILE_COLUMNS = (
     "visitor_sk",

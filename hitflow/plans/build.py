@@ -38,7 +38,7 @@ def default_run_date(raw: DataFrame) -> dt.date:
 
 def run_time_for(as_of: dt.date) -> dt.datetime:
     """The nightly run time for a run date: midnight UTC after it."""
-    return dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    return dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
 
 
 class RunTables:

@@ -35,7 +35,7 @@ def fill(template: str, **params) -> str:
 def run_params(as_of: dt.date | None = None, run_ts: dt.datetime | None = None) -> dict:
     a = Raw(DEFAULT_AS_OF_SQL) if as_of is None else as_of
     if run_ts is None:
-        r = Raw(DEFAULT_RUN_TS_SQL) if as_of is None else dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+        r = Raw(DEFAULT_RUN_TS_SQL) if as_of is None else dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     else:
         r = run_ts
     return {"as_of": a, "run_ts": r}

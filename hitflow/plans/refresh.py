@@ -113,7 +113,7 @@ def merge_into(store: TableStore, table: str, source: DataFrame, run_ts: dt.date
     if table in SNAPSHOT_TABLES:
         src, obs = counted(source.withColumn("valid_from_date", utc_date("valid_from")))
         if run_ts is not None:
-            dates = [(run_ts.replace(tzinfo=None) if run_ts.tzinfo is None else run_ts.astimezone(dt.timezone.utc)).date()]
+            dates = [(run_ts if run_ts.tzinfo is None else run_ts.astimezone(dt.timezone.utc)).date()]
         else:
             dates = [r[0] for r in src.select("valid_from_date").distinct().collect()]
         stored = store.read(table)

@@ -81,7 +81,7 @@ def run_window_stream(
     mark = (progress.get("eventTime") or {}).get("watermark")
     if not mark:
         return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
 
 
 def open_hourly_candidates(staged: DataFrame, watermark: dt.datetime | None) -> DataFrame:

@@ -20,7 +20,7 @@ def test_scd2_closes_changed_and_keeps_unchanged(spark):
     assert list(c) == ["b"] and c["b"].valid_to == r2 and c["b"].is_current is False
     cur = {r.k: r for r in current.collect()}
     assert cur["a"].valid_from == r1 and cur["b"].valid_from == r2 and cur["c"].valid_from == r2
-    assert all(r.valid_to == OPEN_END and r.is_current for r in cur.values())
+    assert all(r.valid_to == OPEN_END.replace(tzinfo=None) and r.is_current for r in cur.values())
     # Rerunning the same snapshot adds nothing; an absent key keeps its version.
     closed, again = scd2_merge(current, snap2.where("k != 'c'"), "k", ["n", "s"], dt.datetime(2025, 3, 4))
     assert closed.count() == 0
