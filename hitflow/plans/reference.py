@@ -41,13 +41,16 @@ def run_params(as_of: dt.date | None = None, run_ts: dt.datetime | None = None)
     return {"as_of": a, "run_ts": r}
 
 
-def run_ctes(as_of: dt.date | None = None, run_ts: dt.datetime | None = None) -> list[tuple[str, str]]:
+def run_ctes(
+    as_of: dt.date | None = None, run_ts: dt.datetime | None = None, staging_sql: str = STAGED_HITS_SQL
+) -> list[tuple[str, str]]:
+    """The run's tables as CTEs; `staging_sql` replaces the staged-hit query (for example a date-filtered feed)."""
     p = run_params(as_of, run_ts)
     def f(sql, **kw):
         return fill(sql, **{**p, **kw})
 
     return [
-        ("stg", f(STAGED_HITS_SQL)),
+        ("stg", f(staging_sql)),
         ("fct_events", f(FA.FCT_EVENTS_SQL)),
         ("fct_sessions", f(FA.FCT_SESSIONS_SQL)),
         ("dim_pages", f(D.DIM_PAGES_SQL)),
