@@ -45,3 +45,20 @@ def test_dedupe_limits_groups_before_the_shuffle(spark, small):
     p = plan(RunTables(spark, small).stg)
     head, tail = p.split("Exchange hashpartitioning", 1)
     assert "WindowGroupLimit" in tail  # partial top-1 per hit ID below the exchange
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    def dates():
+        t = RunTables(spark, small)
+        s = sorted((r.session_id, r.session_date, r.duration_sec) for r in t.fct_sessions.collect())
+        h = sorted(tuple(r) for r in runs.run_hourly_traffic(spark, small).collect())
+        return s, h
+
+    before = dates()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = dates()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
