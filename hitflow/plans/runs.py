@@ -342,12 +342,9 @@ def run_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental_refresh(t.raw, store, t.as_of, t.run_ts)
 
 
-REPLAY_DAYS = 3
-
-
 def run_daily_refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh day by day over the last few days up to the run date; the stored event fact."""
-    from hitflow.plans.history import daily_refresh_replay
+    from hitflow.plans.history import REPLAY_DAYS, daily_refresh_replay
 
     t = tables(spark, source_dir)
     return daily_refresh_replay(t.raw, _store(spark, "replay"), t.as_of - dt.timedelta(days=REPLAY_DAYS), t.as_of)
