@@ -145,3 +145,14 @@ def test_schema_evolution_and_erasure_requests_match_reference_sql(spark, small)
     assert_same(runs.run_append_new_columns(spark, small), con, fill(APPEND_NEW_COLUMNS_SQL, **run))
     stg = fill(staged_hits_sql("dt <= {as_of}"), **run)
     assert_same(runs.run_process_erasure_requests(spark, small), con, with_ctes([("stg", stg)], PROCESS_ERASURE_REQUESTS_SQL))
+
+
+def test_refresh_replay_matches_reference_sql(spark, small):
+    from support import assert_same, duck
+
+    from hitflow.plans import history as HI
+    from hitflow.plans import runs
+    from hitflow.plans.reference import days_before, fill, run_params
+
+    sql = fill(HI.DAILY_REFRESH_REPLAY_SQL, start=days_before(HI.REPLAY_DAYS), **run_params())
+    assert_same(runs.run_daily_refresh_replay(spark, small), duck(small), sql)
