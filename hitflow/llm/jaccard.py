@@ -64,12 +64,12 @@ def _classed(hashes: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bins that hold many times the average number of a partition's words, and their numbers of words."""
+    """Bins that hold clearly more than the average number of a partition's words, and their numbers of words."""
     bins = np.zeros(1 << 20, dtype=np.int64)
     for batch in batches:
         for chunk in chunks(batch.column(0)):
             bins += np.bincount((words(chunk).hashes >> BIN_SHIFT).astype(np.int64), minlength=len(bins))
-    many = np.flatnonzero(bins > 4 * bins.mean() + 4)
+    many = np.flatnonzero(bins > 1.5 * bins.mean() + 4)
     yield pa.RecordBatch.from_arrays([pa.array(many), pa.array(bins[many])], names=["bin", "words"])
 
 
