@@ -1,8 +1,8 @@
 """Join of documents whose sets of word runs are nearly equal, filtered by several global token orders.
 
 Two sets can only be similar enough if, under any fixed order of all tokens, they share a token among
-their first few.  The filter is applied under two independent orders and the results are intersected:
-only documents that meet under both are compared.  Both orders begin with tokens made of rare words, one
+their first few.  Documents are brought together by the first tokens of one order, and of these only pairs
+that also share a first token of another order go on to be compared.  Both orders begin with tokens made of rare words, one
 by all words of a token and one by its rarest, so that common phrases and passages bring nobody together.
 
 Documents with equal sets form one class, represented by its smallest id, before any comparison.
@@ -147,14 +147,15 @@ def _sets(size: int):
 def _link_group(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
     """Links that connect a group's documents as all similar pairs would.
 
-    Rows are (side, doc, n, bits, tokens), tokens being null where sketches are to decide.  If there are two
-    sides, only pairs across them count.
+    Rows are (side, doc, n, bits, tokens, first2).  Where tokens are null, sketches and the first tokens of the
+    second order decide.  If there are two sides, only pairs across them count.
     """
     rows = sorted(rows, key=lambda r: (r[2], r[1]))
     side, ids, n = (np.array([r[k] for r in rows], dtype=np.int64) for k in range(3))
     across = side.min() != side.max()
     odd = _aligned([r[3] for r in rows])
     sets = [r[4] and np.frombuffer(r[4], dtype=np.uint64) for r in rows]
+    second = [r[5] and frozenset(r[5]) for r in rows]
     last = np.searchsorted(n, n * 100 // percent, side="right")
     group = np.arange(len(ids))
     links = []
@@ -169,7 +170,10 @@ def _link_group(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
         for j in new[apart <= (n[i] + n[new]) * (100 - percent) // (100 + percent)]:
             if group[j] == group[i]:
                 continue
-            if sets[i] is not None:
+            if sets[i] is None:
+                if second[i].isdisjoint(second[j]):
+                    continue
+            else:
                 union = len(distinct(np.concatenate((sets[i], sets[j]))))
                 if 100 * (n[i] + n[j] - union) < percent * union:
                     continue
@@ -191,11 +195,11 @@ def _link(percent: int):
 
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if row[:4] != key:
+                if row[:3] != key:
                     if len(rows) > 1:
                         found.extend(_link_group(rows, percent))
-                    key, rows = row[:4], []
-                rows.append(row[4:])
+                    key, rows = row[:3], []
+                rows.append(row[3:])
             if found:
                 yield out()
         if len(rows) > 1:
@@ -230,7 +234,7 @@ def _in_blocks(members: DataFrame, keys: list[str], bytes_each: str) -> DataFram
 def _compared(placed: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Links (a, b) within the groups of placed documents."""
     keys = [*keys, "low", "high"]
-    grouped = placed.select(*keys, *["own", "doc", "n", "bits", "tokens"]).repartition(*keys).sortWithinPartitions(*keys)
+    grouped = placed.select(*keys, "own", "doc", "n", "bits", "tokens", "first2").repartition(*keys).sortWithinPartitions(*keys)
     return grouped.mapInArrow(_link(percent), "a long, b long")
 
 
@@ -255,23 +259,20 @@ def similar_components(
     equal = space.keep(heads, "equal")
     heads = described.join(equal.select(F.col("class_id").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
 
-    # Who meets whom under the first order; the second is only tried for those.
-    one = space.keep(_meetings(heads, "first1", "one", percent), "one")
-    met = heads.join(one.select("doc").distinct(), "doc", "left_semi")
-    two = space.keep(_meetings(met, "first2", "two", percent), "two")
-    sketches = heads.select("doc", "n", "bits", F.length("bits").alias("size"))
-    met = one.join(two, "doc").join(sketches, "doc").withColumn("tokens", F.lit(None).cast("binary"))
-    placed = _in_blocks(space.keep(met, "met"), ["one", "two"], "size")
-    close = space.keep(_compared(placed, ["one", "two"], percent), "close")
+    # Who meets whom under the first order; the second is tried on each pair of those.
+    met = space.keep(_meetings(heads, "first1", "head", percent), "met")
+    sketches = heads.select("doc", "n", "bits", F.length("bits").alias("size"), "first2")
+    placed = _in_blocks(met.join(sketches, "doc").withColumn("tokens", F.lit(None).cast("binary")), ["head"], "size")
+    close = space.keep(_compared(placed, ["head"], percent), "close")
 
     # Documents whose sketches connect them are compared by their whole sets.
     near = connected_components(close, space)
-    near = space.keep(near.union(near.select("component", "component").distinct()).toDF("doc", "one"), "near")
+    near = space.keep(near.union(near.select("component", "component").distinct()).toDF("doc", "head"), "near")
     texts = docs.join(near, "doc", "left_semi").dropDuplicates(["doc"])
     sets = texts.mapInArrow(_sets(size), "doc long, tokens binary")
-    near = near.join(sketches, "doc").withColumns({"two": F.lit(0), "size": F.col("n") * 8})
-    placed = _in_blocks(near, ["one", "two"], "size").join(sets, "doc")
-    links = space.keep(_compared(placed, ["one", "two"], percent), "links")
+    near = near.join(sketches.drop("first2"), "doc").withColumns({"first2": F.lit(None).cast("array<int>"), "size": F.col("n") * 8})
+    placed = _in_blocks(near, ["head"], "size").join(sets, "doc")
+    links = space.keep(_compared(placed, ["head"], percent), "links")
     reached = connected_components(links, space)
 
     heads = equal.join(reached, equal.class_id == reached.node, "left").select(
