@@ -87,6 +87,7 @@ class PieceEncoder:
             self.words.clear()
         if len(self.parts) > REMEMBERED:
             self.parts.clear()
+        words = words.difference(self.words)
         cuts = {word: self.cut(word.replace(" ", SPACE)) for word in words}
         new = list({part for parts in cuts.values() for part in parts}.difference(self.parts))
         # A line end in front keeps the library from adding its own space to the part: two more ids.
@@ -100,11 +101,12 @@ class PieceEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
         words = _UNITS.findall(" " + text.replace(SPACE, " ")) if text else []
-        if new := set(words).difference(self.words):
-            self._learn(new)
-            if new := set(words).difference(self.words):  # forgotten just now
-                self._learn(new)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32)
+        try:
+            found = b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            self._learn(set(words))
+            found = b"".join(map(self.words.__getitem__, words))
+        return np.frombuffer(found, dtype=np.int32)
 
 
 _encoders: dict[str, PieceEncoder] = {}

@@ -14,6 +14,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,34 +28,52 @@ from hitflow.llm.workspace import Workspace
 #: Ids in a sequence, and sequences in a record batch.
 SEQUENCE, BATCH = 2048, 512
 #: Distinct words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
+#: Marks that never share a token with a letter before them.
+_MARKS = ".,;:!?"
 _WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 
 
 class WordTokenizer:
     """Encodes words with the tokenizers library and remembers them.
 
-    Only for tokenizers that drop white space and never join what it parts.
+    Only for tokenizers that drop white space and case, and join neither words nor letters and marks.
     """
 
     def __init__(self, definition: str):
+        # Tasks already keep all cores busy; the library's own threads would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
         self.kind = np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = np.dtype(self.kind).char
         self.seen: dict[str, bytes] = {}
 
+    def _learn(self, units: list[str]) -> None:
+        """Encodes new words; a capital in front and marks behind do not make a word new."""
+        if len(self.seen) > REMEMBERED_WORDS:
+            self.seen.clear()
+        cores = {}
+        for unit in set(units).difference(self.seen):
+            core = unit.rstrip(_MARKS)
+            core = core if core[-1:].isalnum() else unit
+            cores[unit] = core[:1].lower() + core[1:] if core[:1].isascii() else core
+        new = list({part for unit, core in cores.items() for part in (core, unit[len(core) :])}.difference(self.seen))
+        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self.seen[part] = array(self.code, found.ids).tobytes()
+        for unit, core in cores.items():
+            self.seen[unit] = self.seen[core] + self.seen[unit[len(core) :]]
+
     def encode(self, text: str) -> bytes:
         """The text's ids as consecutive little-endian numbers."""
-        units = _WORDS.findall(text)
-        new = list(set(units).difference(self.seen))
-        if new:
-            if len(self.seen) + len(new) > REMEMBERED_WORDS:
-                self.seen.clear()
-                new = list(set(units))
-            for unit, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                self.seen[unit] = np.array(found.ids, dtype=self.kind).tobytes()
-        return b"".join(map(self.seen.__getitem__, units))
+        # str.split also parts at these four, which are no white space to the tokenizer.
+        units = _WORDS.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        try:
+            return b"".join(map(self.seen.__getitem__, units))
+        except KeyError:
+            self._learn(units)
+            return b"".join(map(self.seen.__getitem__, units))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
