@@ -166,11 +166,17 @@ def refresh_sessions(
     dates = {str(r[0]) for r in affected.collect()}
     present = {str(r[0]) for r in rows.select("session_date").distinct().collect()}
     store.overwrite_partitions("fct_sessions", rows, "session_date", ("visitor_id", "session_id"), "session_id")
-    if store.owned:
-        store.drop_partitions("fct_sessions", "session_date", sorted(dates - present))
+    store.clear_partitions("fct_sessions", "session_date", sorted(dates - present))
     return fresh.count()
 
 
+def clear_emptied(store: TableStore, table: str, fresh: DataFrame, lo: dt.date, hi: dt.date) -> None:
+    """Clear refreshed dates for which there are no rows any more, as when a date's only hit was delivered again later."""
+    present = {str(r[0]) for r in fresh.select("event_date").distinct().collect()}
+    dates = (str(lo + dt.timedelta(days=k)) for k in range((hi - lo).days + 1))
+    store.clear_partitions(table, "event_date", [d for d in dates if d not in present])
+
+
 def incremental_refresh(
     raw: DataFrame,
     store: TableStore,
@@ -193,6 +199,8 @@ def incremental_refresh(
     staged, obs = counted(without_suppressed(stage_hits(feed, run_ts), suppressed(store)))
     store.overwrite_partitions("stg_events", staged, "event_date", ("visitor_id", "session_id"), "hit_id")
     written["stg_events"] = int(obs.get["rows"])
+    if lo is not None:
+        clear_emptied(store, "stg_events", staged, lo, as_of)
     stg_all = read_table(store, "stg_events")
     staged_dates = stg_all
     if lo is not None:
@@ -205,6 +213,8 @@ def incremental_refresh(
     events, obs = counted(FA.fct_events(ev_src))
     store.overwrite_partitions("fct_events", events, "event_date", ("visitor_id", "session_id"), "event_id")
     written["fct_events"] = int(obs.get["rows"])
+    if fact_lo is not None:
+        clear_emptied(store, "fct_events", ev_src, fact_lo, as_of)
 
     touched = None if first else staged_dates.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     written["fct_sessions"] = refresh_sessions(store, stg_all, touched, as_of, max_delivery_lag_days)

@@ -121,6 +121,15 @@ class TableStore:
         prefix = f"{partition_col}="
         return [d[len(prefix) :] for d in self.list_dirs(self.path(table)) if d.startswith(prefix)]
 
+    def clear_partitions(self, table: str, partition_col: str, values: Iterable[str]) -> None:
+        """Leave stored partitions without rows, as an overwrite with no rows would; works on every store."""
+        have = set(self.partition_values(table, partition_col))
+        stale = [v for v in values if v in have]
+        if stale:
+            schema = self.read(table).drop(partition_col).schema
+            for v in stale:
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path(table)}/{partition_col}={v}")
+
     def drop_partitions(self, table: str, partition_col: str, values: Iterable[str]) -> list[str]:
         """Remove whole partitions (retention, or partitions left empty)."""
         dropped = []

@@ -11,6 +11,7 @@ from hitflow.plans.history import apply_retention
 from hitflow.plans.maintenance import write_staging
 from hitflow.plans.refresh import incremental_refresh, read_table, stored_tables
 from hitflow.plans.storage import TableStore, merge_upsert
+from rows import feed, hit
 
 
 def rows(df):
@@ -156,3 +157,17 @@ def test_refresh_replay_matches_reference_sql(spark, small):
 
     sql = fill(HI.DAILY_REFRESH_REPLAY_SQL, start=days_before(HI.REPLAY_DAYS), **run_params())
     assert_same(runs.run_daily_refresh_replay(spark, small), duck(small), sql)
+
+
+def test_redelivered_only_hit_of_a_date_is_stored_once(spark):
+    day = [dt.date(2025, 2, 19) + dt.timedelta(days=k) for k in range(3)]
+    other = hit(hitid_high="2", visid_low="300", dt=day[0])
+    before = feed(spark, other, hit(dt=day[1]))
+    after = feed(spark, other, hit(dt=day[1]), hit(dt=day[2]))
+    store = TableStore.create(spark, "redelivered")
+    for k, raw in ((1, before), (2, after)):
+        reopened = TableStore(spark, store.root)
+        incremental_refresh(raw, reopened, day[k], dt.datetime(2025, 3, 1)).collect()
+    for table, key in (("stg_events", "hit_id"), ("fct_events", "event_id"), ("fct_sessions", "session_id")):
+        keys = [r[0] for r in read_table(store, table).select(key).collect()]
+        assert len(keys) == len(set(keys)) == 2, table
