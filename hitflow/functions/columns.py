@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Revenue amounts are summed exactly as decimals and reported as doubles.
+# Revenue amounts are summed exactly as decimals and reported as doubles; sums
+# with an amount that this type cannot hold are sums of doubles.
 REVENUE_DECIMAL = DecimalType(38, 9)
 
 # Characters removed when trimming IDs: space, tab, newline, carriage return,
@@ -92,35 +93,48 @@ def product_revenue(product_list: str | Column) -> Column:
 
     Items are split at ',' and fields at ';'.  The 4th field of every non-empty
     item counts when it is a plainly written finite number; the sum is exact
-    (decimal) and NULL when nothing counts.  Runs as higher-order functions on
+    (decimal) and NULL when nothing counts.  A list with an amount too large or
+    too fine for the decimal type is summed as doubles.  Runs as higher-order functions on
     the row, with no explode and no shuffle.
     """
     pl = _col(product_list)
     items = F.filter(F.split(pl, ",", -1), lambda i: i != F.lit(""))
     fields = F.transform(items, lambda i: F.try_element_at(F.split(i, ";", -1), F.lit(4)))
-    valid = F.filter(fields, lambda a: a.rlike(AMOUNT_PATTERN))
-    amounts = F.array_compact(F.transform(valid, lambda a: a.try_cast(REVENUE_DECIMAL)))
-    total = F.aggregate(
-        amounts,
+    valid = F.filter(fields, lambda a: a.rlike(AMOUNT_PATTERN) & (F.abs(a.try_cast("double")) < F.lit(float("inf"))))
+    exact = F.aggregate(
+        valid,
         F.lit(0).cast(REVENUE_DECIMAL),
-        lambda acc, x: (acc + x).cast(REVENUE_DECIMAL),
+        lambda acc, a: F.try_add(acc, _held(a, a.try_cast("double"))).try_cast(REVENUE_DECIMAL),
     )
-    return F.when(F.size(amounts) > 0, total.cast("double"))
+    rough = F.aggregate(valid, F.lit(0.0), lambda acc, a: acc + a.try_cast("double"))
+    return F.when(F.size(valid) > 0, F.coalesce(exact.cast("double"), rough))
+
+
+def _held(amount: Column, value: Column) -> Column:
+    """The amount as a revenue decimal; NULL when that type would change its value."""
+    d = amount.try_cast(REVENUE_DECIMAL)
+    return F.when(d.cast("double") == value, d)
 
 
 def decimal_sum(c: str | Column) -> Column:
     """Order-independent exact sum of a double revenue column, as a double.
 
     Each value goes through decimal(38, 9), which restores the amount written
-    in the feed, so partial sums agree however rows are partitioned.
+    in the feed, so partial sums agree however rows are partitioned.  Groups
+    with a value that the decimal cannot hold are summed as doubles.
     """
-    return F.sum(_col(c).cast(REVENUE_DECIMAL)).cast("double")
+    x = _col(c).cast("double")
+    held = _held(x, x)
+    exact = F.when(F.count(held) == F.count(x), F.try_sum(held).cast("double"))
+    return F.coalesce(exact, F.sum(x))
 
 
 def round2(c: str | Column) -> Column:
     """Round half away from zero to 2 decimals, without negative zero."""
     x = _col(c).cast("double")
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0) + F.lit(0.0)
+    rounded = F.signum(x) * F.floor(F.abs(x) * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0) + F.lit(0.0)
+    # Doubles from 2^53 / 100 on have no further decimals to round.
+    return F.when(F.abs(x) < F.lit(2.0**53 / 100), rounded).otherwise(x)
 
 
 def pct(numerator: str | Column, denominator: str | Column) -> Column:

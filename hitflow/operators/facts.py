@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitflow.functions.columns import REVENUE_DECIMAL, utc_date
+from hitflow.functions.columns import decimal_sum, utc_date
 from hitflow.operators.dimensions import up_to
 
 EVENT_FACT_COLUMNS = (
@@ -120,7 +120,7 @@ def sessions_from_hits(hits: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("session_end_timestamp"),
         F.count(F.lit(1)).alias("pageviews"),
         F.count_if(F.col("event_type") == "page_view").alias("page_view_count"),
-        F.sum(F.col("revenue").cast(REVENUE_DECIMAL)).alias("rev"),
+        decimal_sum("revenue").alias("rev"),
         F.bool_or("is_late_arrival").alias("is_late_arrival"),
     )
     cols = {
@@ -134,7 +134,7 @@ def sessions_from_hits(hits: DataFrame) -> DataFrame:
         "pageviews": F.col("pageviews"),
         "page_view_count": F.col("page_view_count"),
         "event_count": F.col("pageviews") - F.col("page_view_count"),
-        "session_revenue": F.coalesce(F.col("rev"), F.lit(0).cast(REVENUE_DECIMAL)).cast("double"),
+        "session_revenue": F.coalesce(F.col("rev"), F.lit(0.0)),
         "is_late_arrival": F.col("is_late_arrival"),
         "bounce_flag": F.col("pageviews") == 1,
     }

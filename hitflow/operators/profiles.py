@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitflow.functions.columns import REVENUE_DECIMAL, surrogate_key, ts_key_part
+from hitflow.functions.columns import decimal_sum, surrogate_key, ts_key_part
 from hitflow.operators.identity import distinct_count, party_primary_visitor
 
 # Upper bound of an open version.
@@ -77,9 +77,7 @@ def _common_metrics(exact: bool) -> list[Column]:
         F.max("geo_country").alias("preferred_country"),
         F.max("browser_name").alias("preferred_browser"),
         F.max("traffic_source").alias("preferred_channel"),
-        F.coalesce(F.sum(F.col("revenue").cast(REVENUE_DECIMAL)), F.lit(0).cast(REVENUE_DECIMAL))
-        .cast("double")
-        .alias("lifetime_revenue"),
+        F.coalesce(decimal_sum("revenue"), F.lit(0.0)).alias("lifetime_revenue"),
         F.bool_or("is_late_arrival").alias("has_late_arrivals"),
     ]
 
@@ -246,7 +244,7 @@ def salted_visitor_profiles(
         F.max("geo_country").alias("country"),
         F.max("browser_name").alias("browser"),
         F.max("traffic_source").alias("channel"),
-        F.sum(F.col("revenue").cast(REVENUE_DECIMAL)).alias("rev"),
+        decimal_sum("revenue").alias("rev"),
         F.bool_or("is_late_arrival").alias("late"),
     )
     agg = part.groupBy("visitor_id").agg(
@@ -258,7 +256,7 @@ def salted_visitor_profiles(
         F.max("country").alias("preferred_country"),
         F.max("browser").alias("preferred_browser"),
         F.max("channel").alias("preferred_channel"),
-        F.coalesce(F.sum("rev"), F.lit(0).cast(REVENUE_DECIMAL)).cast("double").alias("lifetime_revenue"),
+        F.coalesce(decimal_sum("rev"), F.lit(0.0)).alias("lifetime_revenue"),
         F.bool_or("late").alias("has_late_arrivals"),
     )
     agg = agg.withColumn("visitor_sk", surrogate_key(F.col("visitor_id"), ts_key_part("first_seen_ts")))

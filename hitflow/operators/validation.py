@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitflow.functions.columns import pct, round2
+from hitflow.functions.columns import decimal_sum, pct, round2
 
 # The declared column tests: table -> (unique columns, not-null columns).
 DECLARED_TESTS = {
@@ -47,12 +47,12 @@ def reconcile_staging_marts(stg: DataFrame, events: DataFrame, sessions: DataFra
     s = stg.where(F.col("event_date") == F.lit(day)).agg(
         F.count(F.lit(1)).alias("stg_total_events"),
         F.count_distinct("session_id").alias("stg_unique_sessions"),
-        F.sum(F.col("revenue").cast("decimal(38,9)")).alias("stg_rev"),
+        decimal_sum("revenue").alias("stg_rev"),
     )
     e = events.where(F.col("event_date") == F.lit(day)).agg(F.count(F.lit(1)).alias("fct_total_events"))
     f = sessions.where(F.col("session_date") == F.lit(day)).agg(
         F.count(F.lit(1)).alias("fct_total_sessions"),
-        F.sum(F.col("session_revenue").cast("decimal(38,9)")).alias("fct_rev"),
+        decimal_sum("session_revenue").alias("fct_rev"),
     )
     r = _one_row([s, e, f])
     return r.select(
@@ -64,9 +64,9 @@ def reconcile_staging_marts(stg: DataFrame, events: DataFrame, sessions: DataFra
         "stg_unique_sessions",
         "fct_total_sessions",
         (F.col("stg_unique_sessions") - F.col("fct_total_sessions")).alias("session_diff"),
-        round2(F.col("stg_rev").cast("double")).alias("stg_revenue"),
-        round2(F.col("fct_rev").cast("double")).alias("fct_revenue"),
-        round2((F.col("stg_rev") - F.col("fct_rev")).cast("double")).alias("revenue_diff"),
+        round2("stg_rev").alias("stg_revenue"),
+        round2("fct_rev").alias("fct_revenue"),
+        round2(F.col("stg_rev") - F.col("fct_rev")).alias("revenue_diff"),
     )
 
 

@@ -29,10 +29,13 @@ from hitflow.sources import (
 
 
 def default_run_date(raw: DataFrame) -> dt.date:
-    """The UTC date of the newest hit time in the feed: the day a nightly run closes."""
+    """The UTC date of the newest hit time in the feed: the day a nightly run closes.
+
+    Today for a feed without any hit time.
+    """
     newest = raw.agg(F.max(F.unix_seconds("date_time")).alias("s")).first()["s"]
     if newest is None:
-        raise ValueError("the hit feed holds no hit time")
+        return dt.datetime.now(dt.timezone.utc).date()
     return dt.date(1970, 1, 1) + dt.timedelta(days=newest // 86400)
 
 

@@ -30,6 +30,15 @@ def tables(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, r
     return RunTables(spark, source_dir, as_of, run_ts)
 
 
+def stored_tables(spark: SparkSession, source_dir: str) -> RunTables:
+    """The run's tables over staging that is written once, for jobs that read staging several times."""
+    from hitflow.plans.maintenance import write_staging
+
+    t = tables(spark, source_dir)
+    staged = write_staging(_store(spark, "staging"), t.raw, t.run_ts)
+    return RunTables(spark, source_dir, t.as_of, t.run_ts, staged)
+
+
 def previous_day(t: RunTables) -> dt.date:
     return t.as_of - dt.timedelta(days=1)
 
@@ -122,7 +131,7 @@ def run_build_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_build_party_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables(spark, source_dir).dim_party_profiles
+    return stored_tables(spark, source_dir).dim_party_profiles
 
 
 def busiest_party(t: RunTables):
@@ -132,7 +141,7 @@ def busiest_party(t: RunTables):
 
 
 def run_party_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     s = t.stg
     return (
         s.where(F.col("party_id") == busiest_party(t))
@@ -155,27 +164,27 @@ def run_approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataF
 
 
 def run_sessions_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return K.sessions_overview(t.fct_sessions, t.dim_channels, t.dim_devices, t.as_of, 30)
 
 
 def run_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return K.conversion_funnel(t.fct_events, t.dim_pages, t.as_of, 7)
 
 
 def run_revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return K.revenue_by_channel(t.fct_sessions, t.dim_channels, t.as_of, 30)
 
 
 def run_returning_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return K.returning_visitors(t.fct_sessions, t.as_of, 30)
 
 
 def run_cross_device_journey(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return K.cross_device_journey(t.fct_sessions, t.dim_devices, t.dim_party_profiles, party_id="", sample=10)
 
 
@@ -184,7 +193,7 @@ def run_identity_confidence_summary(spark: SparkSession, source_dir: str) -> Dat
 
 
 def run_party_vs_visitor_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return K.party_vs_visitor_revenue(t.dim_party_profiles, t.party_visitor_mapping, t.dim_visitor_profiles)
 
 
@@ -213,18 +222,18 @@ def run_traffic_source_analysis(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_visitor_journey(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journey of the busiest cookie visitor over the last 30 days."""
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return E.visitor_journey(t.stg, E.busiest(t.stg, "visitor_id"), t.as_of, 30)
 
 
 def run_session_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hits of the session with the most staged hits."""
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return E.session_detail(t.stg, E.busiest(t.stg, "session_id"))
 
 
 def run_sessionize_by_timeout(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sessionize_by_timeout(tables(spark, source_dir).stg, 30)
+    return sessionize_by_timeout(stored_tables(spark, source_dir).stg, 30)
 
 
 # --- quality and validation --------------------------------------------------------
@@ -269,22 +278,22 @@ def run_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_reconcile_staging_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return V.reconcile_staging_marts(t.stg, t.fct_events, t.fct_sessions, previous_day(t))
 
 
 def run_uniqueness_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return V.uniqueness_checks(t.fct_events, t.fct_sessions, t.dim_visitor_profiles, previous_day(t))
 
 
 def run_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return V.referential_integrity(t.fct_events, t.dim_pages, t.fct_sessions, t.dim_devices, previous_day(t))
 
 
 def run_check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return V.check_unique({name: t.table(name) for name in TABLE_ORDER})
 
 
@@ -380,7 +389,7 @@ def run_run_column_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared column tests over the twelve tables of a first build; failing rows stored."""
     from hitflow.plans.maintenance import run_column_tests
 
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     store = _store(spark, "column-tests")
     return run_column_tests({name: t.table(name) for name in TABLE_ORDER}, store)
 
@@ -416,21 +425,21 @@ HISTORY_DAYS = 6
 def run_current_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     from hitflow.plans.history import current_visitor_profiles
 
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return current_visitor_profiles(t.stg, _store(spark, "profiles"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
 
 
 def run_profile_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     from hitflow.plans.history import visitor_profile_history
 
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return visitor_profile_history(t.stg, _store(spark, "visitor-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
 
 
 def run_party_profile_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     from hitflow.plans.history import party_profile_history
 
-    t = tables(spark, source_dir)
+    t = stored_tables(spark, source_dir)
     return party_profile_history(t.stg, _store(spark, "party-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitflow.functions.columns import REVENUE_DECIMAL
+from hitflow.functions.columns import decimal_sum
 from hitflow.operators import dimensions as D
 from hitflow.operators import quality as Q
 from hitflow.operators.identity import APPROX_RSD
@@ -25,7 +25,7 @@ from hitflow.streaming.hits import WATERMARK
 
 
 def _revenue_sum() -> F.Column:
-    return F.sum(F.col("revenue").cast(REVENUE_DECIMAL)).cast("double").alias("revenue")
+    return decimal_sum("revenue").alias("revenue")
 
 
 def hourly_traffic_agg(staged: DataFrame) -> DataFrame:

@@ -77,6 +77,34 @@ def test_product_revenue(spark):
     assert one(S.hit_revenue(raw), "revenue") == [14.75, None, None, 97.0, None, None, None]
 
 
+def test_revenue_of_very_large_and_very_small_amounts(spark):
+    from hitflow.functions.columns import decimal_sum, round2
+
+    raw = feed(
+        spark,
+        hit(hitid_low="1", post_product_list="c;a;1;1e30"),
+        hit(hitid_low="2", post_product_list="c;a;1;1e-12"),
+        hit(hitid_low="3", post_product_list="c;a;1;9e28,c;b;1;9e28"),
+        hit(hitid_low="4", post_product_list="c;a;1;1e400"),
+        hit(hitid_low="5", post_product_list="c;a;1;5\n"),
+        hit(hitid_low="6", post_product_list="c;a;1;0.1,c;b;1;0.2"),
+    )
+    revenue = S.hit_revenue(raw)
+    assert one(revenue, "revenue") == [1e30, 1e-12, 1.8e29, None, None, 0.3]
+    assert one(revenue.agg(decimal_sum("revenue").alias("s")), "s") == [1.18e30]
+    amounts = spark.createDataFrame([(3e17,), (-2.345,), (1e300,), (None,)], "x double")
+    assert one(amounts.select(round2("x").alias("x")), "x") == [3e17, -2.35, 1e300, None]
+
+
+def test_run_date_of_an_empty_feed_is_today(spark):
+    from hitflow.operators.quality import source_freshness
+    from hitflow.plans.build import default_run_date, run_time_for
+
+    empty = feed(spark, hit()).where("false")
+    run_ts = run_time_for(default_run_date(empty))
+    assert [tuple(r) for r in source_freshness(empty, run_ts).collect()] == [(None, None, "error")]
+
+
 def test_event_types_and_lists(spark):
     raw = feed(
         spark,
