@@ -22,12 +22,31 @@ from pyspark.sql import functions as F
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
-#: Distinct words, and parts of words, that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+#: Words, and parts of words, in each of the two generations that a worker remembers.
+REMEMBERED = 120_000
 #: A line end, a word with the spaces before it, or a word at the start of a line.
 _UNITS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
 
+class Recent(dict):
+    """Forgets entries that were not looked up for long, so that a worker's memory stays bounded."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.older[key]
+        return value
+
+    def unknown(self, keys: set[str]) -> set[str]:
+        """The keys without an entry; a full generation gives way to a new one first."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        return {key for key in keys if key not in self and key not in self.older}
+
+
 class PieceEncoder:
     """Encodes as the library does with the given model, without special ids."""
 
@@ -44,8 +63,7 @@ class PieceEncoder:
             raise ValueError("the vocabulary must have byte pieces, and none that spans a word's or line's end")
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.names = list(map(str, size))
-        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = Recent(), Recent()  # ids as 32-bit numbers
 
     def merge(self, unit: str) -> list[int]:
         """Ids of a text in which spaces are already marked."""
@@ -83,13 +101,8 @@ class PieceEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Merges the parts of new words and compares new parts with the library."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        words = words.difference(self.words)
-        cuts = {word: self.cut(word.replace(" ", SPACE)) for word in words}
-        new = list({part for parts in cuts.values() for part in parts}.difference(self.parts))
+        cuts = {word: self.cut(word.replace(" ", SPACE)) for word in self.words.unknown(words)}
+        new = list(self.parts.unknown({part for parts in cuts.values() for part in parts}))
         # A line end in front keeps the library from adding its own space to the part: two more ids.
         for part, check in zip(new, self.library.encode(["\n" + part for part in new], num_threads=1) if new else []):
             if (ids := self.merge(part)) != check[2:]:
@@ -148,6 +161,7 @@ def encode_pieces(docs: DataFrame, model_file: str, carry: list[str] | None = No
                         column.append(value)
                 kinds = (pa.int64(), pa.string(), pa.string()) if digests else (pa.int64(), pa.list_(pa.int32()), pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], names=names)
+            pa.default_memory_pool().release_unused()
 
     own = F.struct(*[docs[c] for c in carry or docs.columns if c != text])
     rows = docs.select(own.alias("row"), docs[text].alias("text"))

@@ -73,6 +73,8 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
         yield Chunk(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    # Workers outlive their tasks: what earlier batches took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def segment_hashes(codes: np.ndarray, start: np.ndarray) -> np.ndarray:
