@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
-#: Rank of neighbours that form no piece.
-NO_PIECE = float("inf")
 #: Words, and parts of words, in each of the two generations that a worker remembers.
 REMEMBERED = 120_000
-#: Up to this many characters, the best pair is found faster in a list than in a heap.
-SHORT = 32
 #: A line end, a word with the spaces before it, or a word at the start of a line.
 _UNITS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
@@ -71,31 +67,6 @@ class PieceEncoder:
 
     def merge(self, unit: str) -> list[int]:
         """Ids of a text in which spaces are already marked."""
-        parts = self._merge_short(unit) if len(unit) <= SHORT else self._merge_long(unit)
-        out: list[int] = []
-        for part in parts:
-            if part in self.ids:
-                out.append(self.ids[part])
-            elif part:
-                out.extend(self.bytes[b] for b in part.encode())
-        return out
-
-    def _merge_short(self, unit: str) -> list[str]:
-        """The merged symbols, from an agenda that lists every neighbouring pair's rank in place."""
-        parts, rank = list(unit), self.order.get
-        agenda = [rank(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
-        while agenda and (best := min(agenda)) != NO_PIECE:
-            at = agenda.index(best)
-            parts[at] += parts.pop(at + 1)
-            del agenda[at]
-            if at:
-                agenda[at - 1] = rank(parts[at - 1] + parts[at], NO_PIECE)
-            if at < len(agenda):
-                agenda[at] = rank(parts[at] + parts[at + 1], NO_PIECE)
-        return parts
-
-    def _merge_long(self, unit: str) -> list[str]:
-        """The merged symbols, with empty ones between them, from an agenda held as a heap."""
         parts: list[str] = list(unit)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         order, end, agenda = self.order, len(parts), []
@@ -115,7 +86,13 @@ class PieceEncoder:
             for a, b in ((before[left], left), (left, after[left])):
                 if a >= 0 and b < end and (rank := order.get(piece := parts[a] + parts[b])) is not None:
                     heapq.heappush(agenda, (rank, a, b, len(piece)))
-        return parts
+        out: list[int] = []
+        for part in parts:
+            if part in self.ids:
+                out.append(self.ids[part])
+            elif part:
+                out.extend(self.bytes[b] for b in part.encode())
+        return out
 
     def cut(self, word: str) -> list[str]:
         """The parts of a word that no piece joins."""

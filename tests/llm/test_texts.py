@@ -214,16 +214,6 @@ def test_digests_of_pieces(odd_docs):
     assert (r.n_tokens, r.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
 
 
-def test_long_and_short_parts_merge_alike(small_docs, monkeypatch):
-    with open(pieces.default_model(), "rb") as f:
-        encoder = pieces.PieceEncoder(f.read())
-    texts = [r.text for r in small_docs.select("text").collect() if r.text]
-    units = {pieces.SPACE + word for text in texts for word in text.split()} | {"a" * 31, "ab" * 40, "é", "\n", "🙂x"}
-    short = {unit: encoder.merge(unit) for unit in units}
-    monkeypatch.setattr(pieces, "SHORT", 0)
-    assert {unit: encoder.merge(unit) for unit in units} == short
-
-
 def test_forgotten_words_are_learned_again(small_docs, monkeypatch):
     with open(pieces.default_model(), "rb") as f:
         model = f.read()
