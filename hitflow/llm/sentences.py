@@ -1,8 +1,10 @@
 """Removal of passages that repeat across documents or within one.
 
-Texts are cut into sentences.  From every sentence on, the shortest run of consecutive sentences with
-enough words is hashed, and the hashes of all documents are joined.  A sentence goes if it lies in a run
-that occurred before, in a document with a smaller id or earlier in the same one.
+Texts are cut into sentences.  The shortest runs of consecutive sentences with enough words that begin and
+that end at every sentence are hashed, and the hashes of all documents are joined.  A sentence goes if it
+lies in a run that occurred before, in a document with a smaller id or earlier in the same one.  Every
+sentence of a repeated passage lies in a run within it: one that begins there or, near the passage's end,
+the one that ends with it.
 """
 
 from __future__ import annotations
@@ -57,8 +59,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.arange(len(first))
             last = np.maximum(np.searchsorted(ends, first + RUN_WORDS), at + 1)
             last = np.minimum(last, np.searchsorted(ends, first + LONG_SENTENCE))
+            # Runs that end at each sentence, but for those that are also the shortest from their first on.
+            back = np.minimum(np.searchsorted(first, ends - RUN_WORDS, side="right") - 1, at - 1)
+            ending = (back >= bounds[row]) & (last[back] != at)
             whole = last < bounds[row + 1]
-            at, last, row = at[whole], last[whole], row[whole]
+            at, last, row = (np.concatenate(x) for x in ((at[whole], back[ending]), (last[whole], at[ending]), (row[whole], row[ending])))
             # A run's hash: its words' hashes weighted by powers, counted from its first word.
             weights = powers(len(hashes) + 1)
             a, b = first[at], ends[last]

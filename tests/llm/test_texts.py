@@ -106,6 +106,15 @@ def test_repeated_passages_stay_once(spark):
     assert "Sentence b" not in got[3] and got[3].endswith("Last.")
 
 
+@pytest.mark.parametrize("lengths", [(41, 39), (41, 3), (15, 12, 4, 3), (3, 45, 2, 2), (19, 1)])
+def test_repeated_passages_go_to_their_last_sentence(spark, lengths):
+    # Made-up passages of sentences with these numbers of words, between texts of their own.
+    passage = " ".join(" ".join(f"p{i}w{k}" for k in range(n)) + "." for i, n in enumerate(lengths))
+    docs = spark.createDataFrame([(i, f"Begin {i}. {passage} End {i}.") for i in range(3)], "doc_id long, text string")
+    got = {r.row.doc_id: r.text for r in sentences.remove_repeats(docs).collect()}
+    assert got == {0: f"Begin 0. {passage} End 0.", 1: "Begin 1. End 1.", 2: "Begin 2. End 2."}
+
+
 def test_repeated_passages_with_odd_rows(odd_docs, no_docs):
     cleaned = sentences.drop_repeated_passages(odd_docs)
     assert cleaned.columns == odd_docs.columns and cleaned.count() == odd_docs.count()
