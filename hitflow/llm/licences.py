@@ -1,8 +1,9 @@
 """Licence scan with a positional index of rare licence words, in DataFrame functions alone.
 
-Each text's licence words are kept with their places.  A notice is proposed where the rarest of them stand
-in the same relative places as in its template, scored by how much of the template, weighted by rarity,
-stands there, and accepted if its key phrase is complete.
+Each text's licence words are kept with their places.  A notice is looked for wherever such words stand in the
+same relative places as in its template, scored by how much of the template, weighted by rarity, stands there,
+and accepted if its key phrase is complete.  The score cannot be reached without some of the template's own
+rarest words; what else a text holds does not matter.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ NOTICES = (
 )
 #: Words too common to be looked up; a notice is known by the places of the others.
 COMMON = frozenset("a and any are by following for free from in is of or out that the this to under use with without".split())
-#: Rarest words of a text that may propose a notice, and the least share of a template that must stand there.
-PROPOSING_WORDS, LEAST_SCORE = 8, 0.6
+#: The least share of a template that must stand in a text.
+LEAST_SCORE = 0.6
 
 
 def _postings(spark: SparkSession) -> DataFrame:
@@ -76,20 +77,15 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rarity = rarity.select("word", F.log((documents + 1) / F.col("count")).alias("weight"))
     index = space.keep(postings.join(rarity, "word", "left").withColumn("weight", F.coalesce("weight", F.log(documents + 1))).coalesce(1), "index")
     index = F.broadcast(index)
-    weights = index.select("word", "weight").distinct()
 
-    # A text's rarest words propose; their places relative to the template's must agree.
+    # Words whose places agree with the template's have the same start.
     matched = placed.join(index, "word").withColumn("start", F.col("at") - F.col("place"))
-    own = placed.select("doc_id", "word").distinct().join(F.broadcast(weights), "word")
-    own = own.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct((-F.col("weight")).alias("common"), "word"))).alias("ranked"))
-    own = own.select("doc_id", F.slice(F.transform("ranked", lambda r: r["word"]), 1, PROPOSING_WORDS).alias("rarest"))
     whole = index.groupBy("template").agg(F.sum("weight").alias("weight_of"), F.sum(F.col("is_key").cast("int")).alias("keys_of"))
     places = matched.groupBy("doc_id", "template", "label", "is_phrase", "start").agg(
-        F.sum("weight").alias("weight"), F.sum(F.col("is_key").cast("int")).alias("keys"), F.collect_set("word").alias("here")
+        F.sum("weight").alias("weight"), F.sum(F.col("is_key").cast("int")).alias("keys")
     )
     places = places.join(F.broadcast(whole), "template").filter("keys = keys_of").withColumn("score", F.least(F.lit(1.0), F.col("weight") / F.col("weight_of")))
-    places = places.join(own, places.doc_id.eqNullSafe(own.doc_id)).drop(own.doc_id)
-    places = places.filter(F.col("is_phrase") | (F.arrays_overlap("here", "rarest") & (F.col("score") >= LEAST_SCORE)))
+    places = places.filter(F.col("is_phrase") | (F.col("score") >= LEAST_SCORE))
     phrase = F.col("is_phrase")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(which)), ",")
     result = places.groupBy("doc_id").agg(

@@ -185,6 +185,15 @@ def test_licence_phrases(table, request):
         assert set(labels) <= set(r.labels.split(",")) | {""} and 0 <= r.score <= 1
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    # Made-up texts: one holds all notices, and the words of the Apache header are the most common ones.
+    notices = [text for _, text, _ in licences.NOTICES]
+    texts = [". ".join(notices), f"{notices[0]}. {notices[7]}", *[notices[0]] * 20]
+    got = {r.doc_id: r.labels for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert set(got[0].split(",")) == {label for label, _, _ in licences.NOTICES} | set(licences.PHRASES.values())
+    assert got[1] == "apache,apache-2.0,mit" and got[2] == "apache,apache-2.0"
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(3)
     emits = rng.random((hmm.END + 1, 3))
