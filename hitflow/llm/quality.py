@@ -3,8 +3,8 @@
 Every text is measured once.  Texts that fail a base rule are rejected.  The
 other rules only raise suspicion: their failures are summed by host, each
 host's failure rate is shrunk towards the corpus with a beta prior fitted to
-all hosts, and the host's verdict decides how many suspicions a document may
-have.
+all hosts, and how far it then lies above the corpus rate decides how many
+suspicions a document may have.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm.words import BYTE_CODES, IS_SPACE, chunks, runs, segment_hashes, words
@@ -23,8 +23,9 @@ from hitflow.llm.workspace import Workspace
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 #: Suspicious: more symbols for each word, or a larger share of repeated lines, of capitals among letters, or of words without a letter or digit.
 MAX_SYMBOLS, MAX_DUP_LINES, MAX_CAPITALS, MAX_BARE = 0.1, 0.5, 0.5, 0.3
-#: A host at or over the first rate must have documents without suspicions; at the second, all its documents go.
-STRICT_RATE, BLOCKED_RATE = 0.02, 0.95
+#: A host whose rate lies above the corpus rate by more than this many standard deviations of the prior must have
+#: documents without suspicions; one at or over this rate loses all its documents.
+STRICT_DISTANCE, BLOCKED_RATE = 0.5, 0.95
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "capitals_permille", "n_bare_words"
@@ -88,6 +89,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _repeats() -> Column:
+    return F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")
+
+
 def measure(docs: DataFrame, carry: list[str], text: str = "text", host: str = "source") -> DataFrame:
     """One row per document: `row` (a struct of the columns to carry), `host`, the measures and the rules' findings.
 
@@ -99,7 +104,6 @@ def measure(docs: DataFrame, carry: list[str], text: str = "text", host: str = "
     fields = ", ".join(f"{m} long" for m in MEASURES)
     kind = rows.schema["row"].dataType.simpleString()
     measured = rows.mapInArrow(_measure, f"row {kind}, host string, {fields}")
-    repeats = F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")
     suspicious = [
         F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"),
         F.col("n_dup_lines") > MAX_DUP_LINES * F.col("n_lines"),
@@ -107,16 +111,22 @@ def measure(docs: DataFrame, carry: list[str], text: str = "text", host: str = "
         F.col("n_bare_words") > MAX_BARE * F.col("n_words"),
     ]
     return measured.withColumns({
-        "base_failed": (F.col("n_words") < MIN_WORDS) | repeats,
+        "base_failed": (F.col("n_words") < MIN_WORDS) | _repeats(),
         "suspicions": sum((s.cast("int") for s in suspicious), F.lit(0)),
     })
 
 
+def host_record(measured: DataFrame) -> DataFrame:
+    """The documents as they count for their hosts: being short is no failure of the host."""
+    return measured.withColumn("base_failed", _repeats())
+
+
 def host_verdicts(measured: DataFrame) -> DataFrame:
     """One row per host: documents, failures, the shrunk failure rate and how many suspicions its documents may have.
 
     The beta prior has the mean failure rate of all documents; its strength comes from the spread of the
-    hosts' rates beyond what chance gives hosts of their sizes.  A null host is a host of its own.
+    hosts' rates beyond what chance gives hosts of their sizes.  Hosts that differ by chance alone are all
+    treated alike.  A null host is a host of its own.
     """
     failed = (F.col("base_failed") | (F.col("suspicions") > 0)).cast("long")
     hosts = measured.groupBy("host").agg(F.count("*").alias("host_docs"), F.sum(failed).alias("host_failures"))
@@ -130,7 +140,8 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     spread = squares / docs - mean * mean - chance * count / docs if docs else 0.0
     strength = min(1e6, max(1.0, chance / spread - 1)) if spread > 0 else 1e6
     shrunk = (F.col("host_failures") + strength * mean) / (F.col("host_docs") + strength)
-    allowed = F.when(shrunk >= BLOCKED_RATE, -1).when(shrunk >= STRICT_RATE, 0).otherwise(1)
+    strict = mean + STRICT_DISTANCE * (chance / (strength + 1)) ** 0.5
+    allowed = F.when(shrunk >= BLOCKED_RATE, -1).when(shrunk > strict, 0).otherwise(1)
     return hosts.withColumns({"host_rate": shrunk, "allowed_suspicions": allowed})
 
 
@@ -148,7 +159,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     every text through a shuffle.  Repeated rows are judged each on their own; an empty table stays empty.
     """
     space = Workspace(docs.sparkSession, "host-verdicts")
-    verdicts = space.keep(host_verdicts(measure(docs, [text], text, host).drop("row")), "hosts")
+    verdicts = space.keep(host_verdicts(host_record(measure(docs, [text], text, host).drop("row"))), "hosts")
     return judge(measure(docs, docs.columns, text, host), verdicts).filter("kept").select("row.*")
 
 
@@ -157,5 +168,5 @@ def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     space = Workspace(spark, "quality-rules")
     measured = space.keep(measure(docs, ["doc_id"]), "measured")
-    verdicts = space.keep(host_verdicts(measured), "hosts")
+    verdicts = space.keep(host_verdicts(host_record(measured)), "hosts")
     return judge(measured, verdicts).select("row.doc_id", *[c for c in measured.columns if c != "row"], "host_rate", "kept")

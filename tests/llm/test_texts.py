@@ -52,6 +52,16 @@ def test_host_record_decides_on_suspicious_documents(spark):
     assert kept == {("bad", 1): False, ("bad", 0): True, ("good", 0): True, ("good", 1): True, (None, 0): False}
 
 
+def test_hosts_are_compared_with_each_other(spark):
+    # Made-up texts: both hosts have some suspicious ones in capitals; the better host has many short ones too.
+    clean = " ".join(f"word{i}" for i in range(60))
+    texts = {"clean": clean, "capitals": clean.upper(), "short": "a few words"}
+    numbers = {"better": {"clean": 90, "capitals": 10, "short": 100}, "worse": {"clean": 60, "capitals": 40}}
+    rows = [(host, texts[kind]) for host, kinds in numbers.items() for kind, n in kinds.items() for _ in range(n)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "source string, text string"))
+    assert {tuple(r) for r in kept.distinct().collect()} == {("better", clean), ("better", clean.upper()), ("worse", clean)}
+
+
 def components(rows, size, percent):
     """Set size and smallest linked id of each document, by comparing all that share a run."""
     sets = {}
