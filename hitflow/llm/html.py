@@ -1,8 +1,9 @@
 """Main text of web pages by two passes over their text blocks.
 
 The first pass decides the clear blocks: those in parts of a page that are furniture by their markup, those
-made of links, and longer ones by how many of their words are stop words.  The second pass gives the short
-blocks left over the verdict of the nearest decided block in the same part of the page.
+made of links, and longer ones by how many of their words are stop words, or in languages without a list of
+these, by not being made of links.  The second pass gives the short blocks left over the verdict of the nearest
+decided block in the same part of the page; if that keeps nothing, they are the text.
 """
 
 from __future__ import annotations
@@ -36,15 +37,25 @@ INLINE = frozenset(
 )
 #: Elements whose end tag may be missing, and the elements that end them when they begin.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-#: Words of class names, ids and roles that mark furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|promo(?:tion)?|sponsor(?:ed)?|nav|navbar|navigation|menu|breadcrumbs?"
+#: Words that class names, ids and roles of furniture are made of.  The whole name must be made of them, with words for
+#: its place in front and for its form behind: "site-footer" is furniture, "has-sidebar" and "entry-header" are not.
+_FURNITURE_WORD = (
+    r"(?:ads?|adverts?|advertisements?|advertising|banner|promo(?:tion)?|sponsor(?:ed)?|nav|navbar|navigation|menu|breadcrumbs?"
     r"|sidebar|side-bar|footer|header|masthead|comments?|commentlist|disqus|respond|replies|reviews?|cookies?|consent|notice|notices|popup|modal"
     r"|newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|widget|pagination|pager|search"
-    r"|contentinfo|complementary|alert|dialog)(?:$|[\s_-])",
+    r"|contentinfo|complementary|alert|dialog)"
+)
+FURNITURE_NAME = re.compile(
+    rf"(?:(?:site|global|main|primary|secondary|top|bottom|left|right)[_-]+)*{_FURNITURE_WORD}"
+    rf"(?:[_-]+(?:{_FURNITURE_WORD}|area|bar|box|buttons?|container|form|inner|items?|links?|list|posts|section|wrap|wrapper|\d+))*",
     re.I,
 )
+#: Letters of scripts other than Latin, and those of scripts without spaces, of which about two make a word.
+_OTHER_SCRIPT = re.compile("[\u0370-\u1dff\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _WHITE = re.compile(r"\s+")
+#: A tag that the end of the page breaks off; it is no text.
+_BROKEN_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
 
 
 @dataclass
@@ -83,10 +94,11 @@ class _Blocks(HTMLParser):
             return
         _, furniture, main, part = self.open[-1] if self.open else ("", False, False, 0)
         given = dict(attrs)
-        names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
+        names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).split()
         hidden = "hidden" in given or (given.get("aria-hidden") or "").lower() == "true"
         # An article's own header holds its title.
-        own = tag in FURNITURE and not (tag == "header" and main) or hidden or tag not in ("html", "body") and bool(FURNITURE_NAMES.search(names))
+        content = tag in MAIN or tag in ("html", "body") or tag == "header" and main
+        own = hidden or not content and (tag in FURNITURE or any(map(FURNITURE_NAME.fullmatch, names)))
         if tag in MAIN and not own and not furniture:
             main = True
         if own or tag in MAIN:
@@ -123,31 +135,44 @@ class _Blocks(HTMLParser):
             self.blocks[-1].linked += len(_WHITE.sub("", data))
 
 
-def _verdict(block: Block, text: str) -> bool | None:
-    """True for running text, False for furniture, None for what the block alone does not show."""
+def _common(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def _verdict(block: Block, text: str, listed: bool) -> bool | None:
+    """True for running text, False for furniture, None for what the block alone does not show.
+
+    `listed` tells whether the page is in a language whose stop words are listed.
+    """
     if block.furniture:
         return False
-    if block.linked > MAX_LINKS * len(_WHITE.sub("", text)) and not block.main:
+    ink = len(_WHITE.sub("", text))
+    if block.linked > MAX_LINKS * ink and not block.main:
         return False
-    words = text.lower().split()
-    if len(words) < LONG_WORDS:
+    common, words = _common(text)
+    if words + len(_UNSPACED.findall(text)) // 2 < LONG_WORDS:
         return None
-    common = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
-    return True if common >= MIN_STOP_WORDS * len(words) else None
+    if not listed or 2 * len(_OTHER_SCRIPT.findall(text)) > ink:
+        return True
+    return True if common >= MIN_STOP_WORDS * words else None
 
 
 def main_text(html: str) -> str:
     """The text of a page's article, one line for each block.
 
     If the page marks an article or main part, only blocks in it are taken, and undecided ones with no
-    decided neighbour there belong to it.
+    decided neighbour there belong to it.  If no block outside furniture is kept, the undecided ones are.
     """
     parser = _Blocks()
-    parser.feed(html)
+    parser.feed(_BROKEN_TAG.sub("", html))
     parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := _WHITE.sub(" ", "".join(b.text)).strip())]
     marked = any(b.main and not b.furniture for b, _ in blocks)
-    verdicts = [False if marked and not b.main else _verdict(b, text) for b, text in blocks]
+    counts = [_common(text) for b, text in blocks if not b.furniture]
+    listed = sum(c for c, _ in counts) >= MIN_STOP_WORDS * sum(n for _, n in counts)
+    verdicts = [False if marked and not b.main else _verdict(b, text, listed) for b, text in blocks]
     decided = [i for i, v in enumerate(verdicts) if v is not None]
     kept = []
     for i, (block, text) in enumerate(blocks):
@@ -157,7 +182,7 @@ def main_text(html: str) -> str:
             verdict = verdicts[min(near, key=lambda j: (abs(j - i), j))] if near else block.main
         if verdict:
             kept.append(text)
-    return "\n".join(kept)
+    return "\n".join(kept or [text for (_, text), verdict in zip(blocks, verdicts) if verdict is None])
 
 
 def extract_pages(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -49,6 +49,24 @@ def test_main_text_without_marks():
     assert main_text("") == main_text("<p") == ""
 
 
+def test_pages_of_short_or_foreign_blocks_keep_their_text():
+    # Made-up pages without an article mark, each with a menu and a footer.
+    around = '<div class="main-nav"><a href="/">Home</a></div>{}<p><a href="/a">More</a></p><div class="site-footer">Imprint</div>'
+    russian = "Утром над рекой поднялся густой туман, поэтому лодки вышли позже обычного и вернулись только вечером."
+    chinese = "今天早上河面上起了大雾，所以渔船比平时晚了很久才出发，直到傍晚才回到港口。"
+    polish = "Rano nad rzeką podniosła się gęsta mgła, dlatego łodzie wypłynęły później niż zwykle, wróciły dopiero wieczorem."
+    for blocks in (["A short one.", "Another short one."], [russian, "Коротко."], [chinese, "短句。"], [polish, "Krótko."]):
+        assert main_text(around.format("".join(f"<p>{b}</p>" for b in blocks))) == "\n".join(blocks)
+
+
+def test_only_whole_names_mark_furniture():
+    # Made-up article whose class names hold words that also name furniture.
+    article = '<article class="post has-sidebar"><header class="entry-header header"><h1>Title</h1></header><p>Text.</p><div class="{}">Other</div></article>'
+    for name in ("comments", "cookie-banner", "box site-footer", "related-posts"):
+        assert main_text(article.format(name)) == "Title\nText."
+    assert main_text(article.format("with-comments no-nav")) == "Title\nText.\nOther"
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", PAGE, "y"), (None, "u", PAGE, "y")], "page_id long, url string, html string, text string")
     got = extract_pages(pages).collect()
