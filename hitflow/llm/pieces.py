@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 A text's symbols are merged in the order of the vocabulary's scores: an agenda holds every pair of
-neighbours that forms a piece, the best pair is merged, and its new neighbours join the agenda.  Between two
-characters that stand together in no piece a text can be cut, so a worker merges each distinct part of a
-word once.  All parts that are new in an Arrow batch are also encoded by the sentencepiece library and must
-agree.
+neighbours that forms a piece, the best pair is merged, and its new neighbours join the agenda.  A worker
+merges each distinct word once, and the agendas of all new words side by side: each round takes the best pair
+of every word.  Long words are cut between characters that stand together in no piece.  All parts that are new
+in an Arrow batch are also encoded by the sentencepiece library and must agree.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Words, and parts of words, in each of the two generations that a worker remembers.
 REMEMBERED = 120_000
+#: Characters from which a word is cut into parts, and up to which parts are merged side by side.
+CUT, SIDE_BY_SIDE = 24, 64
+#: Stands for no pair in an agenda.
+_NONE = np.iinfo(np.int64).max
 #: A line end, a word with the spaces before it, or a word at the start of a line.
 _UNITS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
@@ -63,10 +69,82 @@ class PieceEncoder:
             raise ValueError("the vocabulary must have byte pieces, and none that spans a word's or line's end")
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.names = list(map(str, size))
+        self._number_symbols()
         self.words, self.parts = Recent(), Recent()  # ids as 32-bit numbers
 
+    def _number_symbols(self) -> None:
+        """Numbers pieces and characters, and lists every pair of them that forms a piece."""
+        self.symbols = dict(self.ids)
+        for piece in self.ids:
+            for char in piece:
+                self.symbols.setdefault(char, len(self.names) + len(self.symbols))
+        ranks = {score: rank for rank, score in enumerate(sorted(set(self.order.values())))}
+        pairs = sorted(
+            (self.symbols[piece[:i]] << 32 | self.symbols[piece[i:]], ranks[self.order[piece]], number)
+            for piece, number in self.ids.items()
+            for i in range(1, len(piece))
+            if piece[:i] in self.symbols and piece[i:] in self.symbols
+        )
+        self.pairs, self.ranks, self.merged = np.array(pairs or [(-1, 0, 0)], dtype=np.int64).T.copy()
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair among those that form a piece, or -1."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, at, -1)
+
+    def merge_all(self, parts: list[str]) -> list[bytes]:
+        """Ids of every part as 32-bit numbers; spaces are already marked."""
+        out: list[bytes] = [b""] * len(parts)
+        plain = []
+        for k, part in enumerate(parts):
+            if len(part) <= SIDE_BY_SIDE and all(map(self.ids.__contains__, part)):
+                plain.append(k)
+            else:
+                out[k] = np.array(self.merge(part), dtype=np.int32).tobytes()
+        lengths = np.fromiter((len(parts[k]) for k in plain), np.int64, len(plain))
+        symbols = np.fromiter(map(self.symbols.__getitem__, "".join(parts[k] for k in plain)), np.int64, int(lengths.sum()))
+        words = np.repeat(np.arange(len(plain)), lengths)
+        # The pair that begins at each symbol, if it forms a piece.
+        pairs = np.full(len(symbols), -1)
+        inside = np.flatnonzero(words[1:] == words[:-1])
+        pairs[inside] = self._look_up(symbols[inside], symbols[inside + 1])
+        done = []
+        while len(symbols):
+            first = np.flatnonzero(np.diff(words, prepend=-1))
+            agenda = np.where(pairs >= 0, self.ranks[pairs] << 32 | np.arange(len(pairs)), _NONE)
+            best = np.minimum.reduceat(agenda, first)
+            if (closed := best == _NONE).any():
+                over = np.repeat(closed, np.diff(first, append=len(words)))
+                done.append((words[over], symbols[over]))
+                symbols, words, pairs, best = symbols[~over], words[~over], pairs[~over], best[~closed]
+                best = (best & 0xFFFFFFFF) - np.cumsum(over)[best & 0xFFFFFFFF]
+            else:
+                best &= 0xFFFFFFFF
+            if not len(best):
+                break
+            symbols[best] = self.merged[pairs[best]]
+            keep = np.ones(len(symbols), dtype=bool)
+            keep[best + 1] = False
+            symbols, words, pairs = symbols[keep], words[keep], pairs[keep]
+            best -= np.arange(len(best))  # one symbol fewer for each word before
+            around = np.concatenate((best - 1, best))
+            around = around[(around >= 0) & (around < len(symbols))]
+            pairs[around] = -1
+            around = around[around + 1 < len(symbols)]
+            around = around[words[around] == words[around + 1]]
+            pairs[around] = self._look_up(symbols[around], symbols[around + 1])
+        if done:
+            words, symbols = (np.concatenate(x) for x in zip(*done))
+            order = np.argsort(words, kind="stable")
+            ends = np.cumsum(np.bincount(words, minlength=len(plain))) * 4
+            ids, start = symbols[order].astype(np.int32).tobytes(), 0
+            for k, end in zip(plain, ends.tolist()):
+                out[k], start = ids[start:end], end
+        return out
+
     def merge(self, unit: str) -> list[int]:
-        """Ids of a text in which spaces are already marked."""
+        """Ids of one text in which spaces are already marked."""
         parts: list[str] = list(unit)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         order, end, agenda = self.order, len(parts), []
@@ -99,27 +177,36 @@ class PieceEncoder:
         places = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
         return [word[a:b] for a, b in zip(places, places[1:])]
 
-    def _learn(self, words: set[str]) -> None:
-        """Merges the parts of new words and compares new parts with the library."""
-        cuts = {word: self.cut(word.replace(" ", SPACE)) for word in self.words.unknown(words)}
-        new = list(self.parts.unknown({part for parts in cuts.values() for part in parts}))
+    def _merge_checked(self, parts: list[str]) -> list[bytes]:
+        """As merge_all; the library must agree."""
         # A line end in front keeps the library from adding its own space to the part: two more ids.
-        for part, check in zip(new, self.library.encode(["\n" + part for part in new], num_threads=1) if new else []):
-            if (ids := self.merge(part)) != check[2:]:
-                raise ValueError(f"{part!r} was merged to {ids}, the library gives {check[2:]}")
-            self.parts[part] = np.array(ids, dtype=np.int32).tobytes()
-        for word, parts in cuts.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+        checks = self.library.encode(["\n" + part for part in parts], num_threads=1) if parts else []
+        found = self.merge_all(parts)
+        if b"".join(found) != array("i", chain.from_iterable(check[2:] for check in checks)).tobytes():
+            part = next(p for p, ids, check in zip(parts, found, checks) if ids != array("i", check[2:]).tobytes())
+            raise ValueError(f"{part!r} was not merged as the library does")
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        """Merges new words."""
+        new = list(self.words.unknown(words))
+        short = [word for word in new if len(word) <= CUT]
+        self.words.update(zip(short, self._merge_checked([word.replace(" ", SPACE) for word in short])))
+        cuts = {word: self.cut(word.replace(" ", SPACE)) for word in new if len(word) > CUT}
+        parts = list(self.parts.unknown(set(chain.from_iterable(cuts.values()))))
+        self.parts.update(zip(parts, self._merge_checked(parts)))
+        for word, cut in cuts.items():
+            self.words[word] = b"".join(map(self.parts.__getitem__, cut))
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text."""
+        found = [_UNITS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
+        self._learn(set(chain.from_iterable(found)))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32) for words in found]
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
-        words = _UNITS.findall(" " + text.replace(SPACE, " ")) if text else []
-        try:
-            found = b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            found = b"".join(map(self.words.__getitem__, words))
-        return np.frombuffer(found, dtype=np.int32)
+        return self.encode_all([text])[0]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -148,8 +235,7 @@ def encode_pieces(docs: DataFrame, model_file: str, carry: list[str] | None = No
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 columns: tuple[list, ...] = ([], [], [])
-                for text in batch.column(1):
-                    ids = encoder.encode(text.as_py() or "")
+                for ids in encoder.encode_all([text or "" for text in batch.column(1).to_pylist()]):
                     listed = ids.tolist()
                     decoded = encoder.library.decode(listed)
                     if digests:

@@ -163,6 +163,15 @@ def test_pieces_agree_with_the_library(odd_texts, small_docs, odd_docs, no_docs)
             assert r.ids == library.encode(r.text or "") and r.decoded == library.decode(r.ids)
 
 
+def test_agendas_side_by_side_equal_single_ones(odd_texts, small_docs):
+    with open(pieces.default_model(), "rb") as f:
+        encoder = pieces.PieceEncoder(f.read())
+    words = {pieces.SPACE + word for text in odd_texts + [r.text for r in small_docs.limit(100).collect()] for word in (text or "").split()}
+    parts = ["", "a", "x" * 64, "x" * 65, *words]
+    assert encoder.merge_all(parts) == [np.array(encoder.merge(part), dtype=np.int32).tobytes() for part in parts]
+    assert encoder.merge_all([]) == []
+
+
 def test_token_files_give_back_every_document(spark, small_docs, odd_docs, no_docs):
     from tokenizers import Tokenizer
 
