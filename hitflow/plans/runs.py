@@ -22,6 +22,10 @@ from hitflow.operators import profiles as P
 from hitflow.operators import quality as Q
 from hitflow.operators import staging as S
 from hitflow.operators import validation as V
+from hitflow.operators.foreign_keys import FOREIGN_KEYS, foreign_key_report
+from hitflow.operators.journeys import channel_attribution, page_flow, visitor_retention_cohorts
+from hitflow.operators.persons import unified_customers, unify_person_ids
+from hitflow.operators.products import write_product_fact
 from hitflow.operators.sessionize import sessionize_by_timeout
 from hitflow.plans.build import TABLE_ORDER, RunTables
 
@@ -464,3 +468,42 @@ def run_stored_partition_sizes(spark: SparkSession, source_dir: str) -> DataFram
     store = _store(spark, "partition-sizes")
     write_staging(store, t.raw, t.run_ts)
     return M.stored_partition_sizes(spark, store.path("stg_events"), "event_date", 30)
+
+
+# --- customers, journeys and products ----------------------------------------
+
+
+def run_unify_person_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which CRM, loyalty and login IDs are one person."""
+    return unify_person_ids(stored_tables(spark, source_dir).stg, _store(spark, "persons"))
+
+
+def run_build_unified_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One stored profile per person, with the anonymous hits of devices that only they use."""
+    stg, store = stored_tables(spark, source_dir).stg, _store(spark, "customers")
+    return spark.read.parquet(store.write_version("dim_customers", unified_customers(stg, unify_person_ids(stg, store))))
+
+
+def run_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by first, last and equally credited channels of the 30 days before a purchase."""
+    t = stored_tables(spark, source_dir)
+    return channel_attribution(t.fct_sessions, t.dim_channels, days=30)
+
+
+def run_page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return page_flow(tables(spark, source_dir).stg)
+
+
+def run_visitor_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitor_retention_cohorts(tables(spark, source_dir).fct_sessions)
+
+
+def run_build_product_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = tables(spark, source_dir)
+    return write_product_fact(_store(spark, "products"), t.raw, t.as_of, t.run_ts)
+
+
+def run_foreign_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = stored_tables(spark, source_dir)
+    names = {*FOREIGN_KEYS, *(ref for keys in FOREIGN_KEYS.values() for ref, _ in keys.values())}
+    return foreign_key_report({name: t.table(name) for name in names})
