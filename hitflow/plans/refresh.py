@@ -12,6 +12,7 @@ list never re-enter staging.  Rerunning the same run changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -89,10 +90,11 @@ def without_suppressed(stg: DataFrame, supp: DataFrame | None) -> DataFrame:
     return out.join(ids, out["stitched_visitor_id"] == ids["_sid"], "left_anti")
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """`df` with a row count collected while the next action runs (no extra pass)."""
+def counted(df: DataFrame, dates: str | None = None) -> tuple[DataFrame, Observation]:
+    """`df` with its row count, and the values of the date column `dates`, collected while the next action runs."""
     obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    found = [] if dates is None else [F.collect_set(F.col(dates).cast("string")).alias("dates")]
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *found), obs
 
 
 # Snapshot tables: the merge key includes valid_from, so a snapshot can only
@@ -170,11 +172,16 @@ def refresh_sessions(
     return fresh.count()
 
 
-def clear_emptied(store: TableStore, table: str, fresh: DataFrame, lo: dt.date, hi: dt.date) -> None:
-    """Clear refreshed dates for which there are no rows any more, as when a date's only hit was delivered again later."""
-    present = {str(r[0]) for r in fresh.select("event_date").distinct().collect()}
-    dates = (str(lo + dt.timedelta(days=k)) for k in range((hi - lo).days + 1))
-    store.clear_partitions(table, "event_date", [d for d in dates if d not in present])
+def clear_emptied(store: TableStore, table: str, written: Iterable[str], lo: dt.date, hi: dt.date) -> None:
+    """Clear refreshed dates that got no rows, as when a date's only hit was delivered again later."""
+    dates = {str(lo + dt.timedelta(days=k)) for k in range((hi - lo).days + 1)}
+    store.clear_partitions(table, "event_date", sorted(dates.difference(written)))
+
+
+def window_sessions(store: TableStore, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Sessions with stored hits on the given dates."""
+    stored = read_table(store, "stg_events").where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+    return stored.where(F.col("session_id").isNotNull()).select("session_id").distinct()
 
 
 def incremental_refresh(
@@ -196,27 +203,26 @@ def incremental_refresh(
     feed = lookback_window(raw, "dt", as_of, None if first else STAGING_DAYS)
     written: dict[str, int] = {}
 
-    staged, obs = counted(without_suppressed(stage_hits(feed, run_ts), suppressed(store)))
+    # Hits delivered again may leave their session: remember which sessions the replaced dates hold.
+    before = None if first else window_sessions(store, lo, as_of).checkpoint()
+    staged, obs = counted(without_suppressed(stage_hits(feed, run_ts), suppressed(store)), "event_date")
     store.overwrite_partitions("stg_events", staged, "event_date", ("visitor_id", "session_id"), "hit_id")
     written["stg_events"] = int(obs.get["rows"])
     if lo is not None:
-        clear_emptied(store, "stg_events", staged, lo, as_of)
+        clear_emptied(store, "stg_events", obs.get["dates"], lo, as_of)
     stg_all = read_table(store, "stg_events")
-    staged_dates = stg_all
-    if lo is not None:
-        staged_dates = stg_all.where(F.col("event_date").between(F.lit(lo), F.lit(as_of)))
 
     fact_lo = None if first else as_of - dt.timedelta(days=FACT_DAYS)
     ev_src = D.up_to(stg_all, as_of)
     if fact_lo is not None:
         ev_src = ev_src.where(F.col("event_date") >= F.lit(fact_lo))
-    events, obs = counted(FA.fct_events(ev_src))
+    events, obs = counted(FA.fct_events(ev_src), "event_date")
     store.overwrite_partitions("fct_events", events, "event_date", ("visitor_id", "session_id"), "event_id")
     written["fct_events"] = int(obs.get["rows"])
     if fact_lo is not None:
-        clear_emptied(store, "fct_events", ev_src, fact_lo, as_of)
+        clear_emptied(store, "fct_events", obs.get["dates"], fact_lo, as_of)
 
-    touched = None if first else staged_dates.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    touched = None if first else window_sessions(store, lo, as_of).union(before).distinct()
     written["fct_sessions"] = refresh_sessions(store, stg_all, touched, as_of, max_delivery_lag_days)
 
     recent = stg_all.where(F.col("event_date") >= F.lit(as_of - dt.timedelta(days=DIMENSION_DAYS)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hitflow.plans.build import RunTables
 from hitflow.plans.erasure import erase_party, erase_visitor
-from hitflow.plans.history import apply_retention
+from hitflow.operators.staging import stage_hits
+from hitflow.plans.history import apply_retention, visitor_profile_history
 from hitflow.plans.maintenance import write_staging
 from hitflow.plans.refresh import incremental_refresh, read_table, stored_tables
 from hitflow.plans.storage import TableStore, merge_upsert
@@ -171,3 +172,32 @@ def test_redelivered_only_hit_of_a_date_is_stored_once(spark):
     for table, key in (("stg_events", "hit_id"), ("fct_events", "event_id"), ("fct_sessions", "session_id")):
         keys = [r[0] for r in read_table(store, table).select(key).collect()]
         assert len(keys) == len(set(keys)) == 2, table
+
+
+def test_hit_delivered_again_with_another_visit_leaves_one_session(spark):
+    store, day = TableStore.create(spark, "test-moved-hit"), dt.date(2025, 2, 19)
+    first = hit(hitid_low="1", visit_num=1)
+    incremental_refresh(feed(spark, first, hit(hitid_low="2", visit_num=5)), store, day, dt.datetime(2025, 2, 20))
+    later = feed(spark, first, hit(hitid_low="2", visit_num=5), hit(hitid_low="1", visit_num=2, dt=day + dt.timedelta(days=1)))
+    for _ in range(2):
+        incremental_refresh(later, store, day + dt.timedelta(days=1), dt.datetime(2025, 2, 21))
+        assert sorted(r.session_id for r in read_table(store, "fct_sessions").collect()) == ["100-200-2", "100-200-5"]
+
+
+def test_history_repeated_after_a_stop_has_no_copies(spark):
+    days = [dt.date(2025, 2, 19) + dt.timedelta(days=k) for k in range(3)]
+    raw = feed(spark, *(hit(hitid_low=str(k), dt=day, hit_time_gmt=1_740_000_000 + 86_400 * k) for k, day in enumerate(days)))
+    stg = stage_hits(raw, dt.datetime(2025, 3, 1)).cache()
+    store = TableStore.create(spark, "test-stopped")
+    whole = rows(visitor_profile_history(stg, store, days[0], days[2]))
+    assert len(whole) == 3
+
+    class Stopped(TableStore):
+        def write_version(self, table, df, partition_by=None):
+            raise InterruptedError("stopped before the open versions were published")
+
+    store = TableStore.create(spark, "test-stopped")
+    visitor_profile_history(stg, store, days[0], days[1])
+    with pytest.raises(InterruptedError):
+        visitor_profile_history(stg, Stopped(spark, store.root), days[2], days[2])
+    assert rows(visitor_profile_history(stg, store, days[2], days[2])) == whole
