@@ -72,6 +72,11 @@ class RunTables:
     def as_of(self) -> dt.date:
         return self._as_of if self._as_of is not None else default_run_date(self.raw)
 
+    @cached_property
+    def first_date(self) -> dt.date:
+        """The first feed date, or the run date of an empty feed."""
+        return self.raw.agg(F.min("dt")).first()[0] or self.as_of
+
     @cached_property
     def run_ts(self) -> dt.datetime:
         return self._run_ts if self._run_ts is not None else run_time_for(self.as_of)

@@ -89,6 +89,9 @@ def days_before(n: int, as_of: dt.date | None = None) -> Raw | dt.date:
     return as_of - dt.timedelta(days=n)
 
 
+# The first feed date.
+FIRST_DATE = Raw("(SELECT min(dt) FROM hit_data)")
+
 # The person (CRM, loyalty or login party) with the most staged hits.
 BUSIEST_PARTY_SQL = """(SELECT party_id FROM stg WHERE party_id_source IN ('crm', 'loyalty', 'login')
   GROUP BY party_id ORDER BY count(*) DESC, party_id LIMIT 1)"""

@@ -423,28 +423,30 @@ def run_process_erasure_requests(spark: SparkSession, source_dir: str) -> DataFr
     return process_erasure_requests(store, t.erasure_requests, t.as_of, t.run_ts)
 
 
-HISTORY_DAYS = 6
+def _period(t: RunTables, days: int | None) -> tuple[dt.date, dt.date]:
+    """The run date and the `days` before it, or all dates since the feed began."""
+    return (t.first_date if days is None else t.as_of - dt.timedelta(days=days)), t.as_of
 
 
-def run_current_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_current_visitor_profiles(spark: SparkSession, source_dir: str, days: int | None = None) -> DataFrame:
     from hitflow.plans.history import current_visitor_profiles
 
     t = stored_tables(spark, source_dir)
-    return current_visitor_profiles(t.stg, _store(spark, "profiles"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
+    return current_visitor_profiles(t.stg, _store(spark, "profiles"), *_period(t, days))
 
 
-def run_profile_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_profile_history_scd2(spark: SparkSession, source_dir: str, days: int | None = None) -> DataFrame:
     from hitflow.plans.history import visitor_profile_history
 
     t = stored_tables(spark, source_dir)
-    return visitor_profile_history(t.stg, _store(spark, "visitor-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
+    return visitor_profile_history(t.stg, _store(spark, "visitor-history"), *_period(t, days))
 
 
-def run_party_profile_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_party_profile_history_scd2(spark: SparkSession, source_dir: str, days: int | None = None) -> DataFrame:
     from hitflow.plans.history import party_profile_history
 
     t = stored_tables(spark, source_dir)
-    return party_profile_history(t.stg, _store(spark, "party-history"), t.as_of - dt.timedelta(days=HISTORY_DAYS), t.as_of)
+    return party_profile_history(t.stg, _store(spark, "party-history"), *_period(t, days))
 
 
 def run_daily_reporting_run(spark: SparkSession, source_dir: str) -> DataFrame:

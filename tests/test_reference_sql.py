@@ -81,7 +81,7 @@ def test_profile_replays(spark, folder):
     from hitflow.plans.reference import days_before, run_params
 
     con = duck(folder)
-    period = {"start": days_before(runs.HISTORY_DAYS), "end": run_params()["as_of"]}
-    assert_same(runs.run_current_visitor_profiles(spark, folder), con, over_run(HI.CURRENT_VISITOR_PROFILES_SQL, **period))
-    assert_same(runs.run_profile_history_scd2(spark, folder), con, over_run(HI.VISITOR_PROFILE_HISTORY_SQL, **period))
-    assert_same(runs.run_party_profile_history_scd2(spark, folder), con, over_run(HI.PARTY_PROFILE_HISTORY_SQL, **period))
+    period = {"start": days_before(6), "end": run_params()["as_of"]}
+    assert_same(runs.run_current_visitor_profiles(spark, folder, days=6), con, over_run(HI.CURRENT_VISITOR_PROFILES_SQL, **period))
+    assert_same(runs.run_profile_history_scd2(spark, folder, days=6), con, over_run(HI.VISITOR_PROFILE_HISTORY_SQL, **period))
+    assert_same(runs.run_party_profile_history_scd2(spark, folder, days=6), con, over_run(HI.PARTY_PROFILE_HISTORY_SQL, **period))

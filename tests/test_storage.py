@@ -194,7 +194,9 @@ def test_history_repeated_after_a_stop_has_no_copies(spark):
 
     class Stopped(TableStore):
         def write_version(self, table, df, partition_by=None):
-            raise InterruptedError("stopped before the open versions were published")
+            if table.endswith("_open"):
+                raise InterruptedError("stopped before the open versions were published")
+            return super().write_version(table, df, partition_by)
 
     store = TableStore.create(spark, "test-stopped")
     visitor_profile_history(stg, store, days[0], days[1])
