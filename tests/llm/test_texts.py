@@ -136,10 +136,10 @@ def test_raking_meets_all_margins():
     rng = np.random.default_rng(1)
     members = [np.repeat(np.arange(4), 15), np.tile(np.repeat(np.arange(3), 5), 4), np.tile(np.arange(5), 12)]
     tokens, targets = rng.random(60) * 1000 + 1, [rng.dirichlet(np.ones(n) * 5) for n in (4, 3, 5)]
-    weights = mixing.rake(tokens, members, targets)
+    chances = mixing.rake(tokens, members, targets, 0.3)
+    assert chances.max() <= 1 and math.isclose((chances * tokens).sum(), 0.3 * tokens.sum(), rel_tol=1e-6)
     for own, target in zip(members, targets):
-        assert np.allclose(np.bincount(own, weights * tokens) / tokens.sum(), target, atol=1e-6)
-    assert math.isclose((mixing.calibrated(weights, tokens, 0.3) * tokens).sum(), 0.3 * tokens.sum(), rel_tol=1e-6)
+        assert np.allclose(np.bincount(own, chances * tokens) / (chances * tokens).sum(), target, atol=1e-6)
 
 
 def test_mixture_draws_whole_rows(small_docs, odd_docs, no_docs):
@@ -150,6 +150,28 @@ def test_mixture_draws_whole_rows(small_docs, odd_docs, no_docs):
     assert mixing.draw_mixture(odd_docs).columns == odd_docs.columns and mixing.draw_mixture(no_docs).count() == 0
 
 
+def test_mixture_meets_given_targets(small_docs):
+    docs = small_docs.filter("n_chars < 6000").drop("source").withColumn("source", F.lit("one"))
+    # More rows, so that chance moves the drawn shares little.
+    docs = docs.crossJoin(small_docs.sparkSession.range(12).withColumnRenamed("id", "copy")).withColumn("doc_id", F.col("doc_id") * 12 + F.col("copy"))
+    wanted = {"en": 0.25, "de": 0.25, "fr": 0.25, "es": 0.25}
+    rows = mixing.mix_sources(docs, targets={"lang": wanted}).groupBy("lang").agg(F.sum("tokens").alias("tokens")).collect()
+    drawn = {r["lang"]: r.tokens / sum(x.tokens for x in rows) for r in rows}
+    assert drawn == pytest.approx(wanted, abs=0.01)
+
+
+def test_raking_keeps_probabilities_within_one():
+    rng = np.random.default_rng(3)
+    tokens, members = rng.integers(1, 10_000, 60).astype(float), [np.repeat(np.arange(5), 12), np.tile(np.arange(4), 15)]
+    held = [np.bincount(m, tokens) / tokens.sum() for m in members]
+    for goals in ([np.full(5, 0.2), np.full(4, 0.25)], [np.array(list(mixing.flattened(dict(enumerate(h)), 0.8).values())) for h in held]):
+        chances = mixing.rake(tokens, members, goals, 0.8)
+        assert 0 <= chances.min() and chances.max() <= 1
+        for own, goal in zip(members, goals):
+            drawn = np.bincount(own, chances * tokens)
+            assert drawn / drawn.sum() == pytest.approx(goal, abs=0.005)
+
+
 def test_pieces_agree_with_the_library(odd_texts, small_docs, odd_docs, no_docs):
     import sentencepiece
 
