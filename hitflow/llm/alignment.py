@@ -220,25 +220,18 @@ def align_texts(docs: DataFrame, tokenizer_file: str, model_file: str, carry: li
     return rows.mapInArrow(align, f"block long, docs array<struct<{kinds}>>, links binary, pairs array<long>, counts array<long>")
 
 
-def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh(block: pa.Table, known: pa.Table) -> pa.Table:
     """Sums each text's link counts, and counts its links that are the most frequent for their second id."""
-    for batch in batches:
-        for k in range(len(batch)):
-            docs, links, known = (batch.column(c)[k] for c in ("docs", "links", "known"))
-            docs, links = docs.values, np.frombuffer(links.as_py(), dtype="<u4")
-            bounds = np.concatenate(([0], np.cumsum(docs.field("n_links").to_numpy())))
-            sums = [np.zeros(len(docs), dtype=np.int64)] * 2
-            if len(links):
-                at, *weights = (known.values.field(c).to_numpy(zero_copy_only=False) for c in ("at", "total", "best"))
-                for x, weight in enumerate(weights):
-                    by_place = np.empty(len(at), dtype=np.int64)
-                    by_place[at] = weight
-                    sums[x] = np.diff(np.concatenate(([0], np.cumsum(by_place[links])))[bounds])
-            fields = [docs.field(c) for c in ("row", "n_a", "n_b", "n_groups", "n_links")]
-            yield pa.RecordBatch.from_arrays(
-                [*fields, pa.array(sums[1]), pa.array(sums[0]), docs.field("groups_sha256")],
-                ["row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
-            )
+    docs, links = block.column("docs")[0].values, np.frombuffer(block.column("links")[0].as_py(), dtype="<u4")
+    bounds = np.concatenate(([0], np.cumsum(docs.field("n_links").to_numpy())))
+    at, sums = known.column("at").to_numpy(), []
+    for weight in ("best", "total"):
+        by_place = np.zeros(len(at), dtype=np.int64)
+        by_place[at] = known.column(weight).to_numpy()
+        sums.append(pa.array(np.diff(np.concatenate(([0], np.cumsum(by_place[links])))[bounds])))
+    fields = [docs.field(c) for c in ("row", "n_a", "n_b", "n_groups", "n_links")]
+    names = ["row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return pa.Table.from_arrays([*fields, *sums, docs.field("groups_sha256")], names=names)
 
 
 def link_counts(blocks: DataFrame) -> DataFrame:
@@ -258,11 +251,12 @@ def weigh_links(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     frequent ones for their second id.
     """
     asked = blocks.select("block", F.posexplode("pairs").alias("at", "pair"))
-    # A block asks once for each distinct pair, so its list is bounded by the block's own text.
-    known = asked.join(counts, "pair").groupBy("block").agg(F.collect_list(F.struct("at", "total", "best")).alias("known"))
+    known = asked.join(counts, "pair").select(F.col("block").alias("of"), "at", "total", "best")
     row = blocks.schema["docs"].dataType.elementType["row"].dataType.simpleString()
     kinds = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return blocks.select("block", "docs", "links").join(known, "block", "left").mapInArrow(_weigh, f"row {row}, {kinds}")
+    # Sorted by block, the counts spill instead of piling up, and a task holds those of one block at a time.
+    texts = blocks.select("block", "docs", "links").groupBy("block")
+    return texts.cogroup(known.groupBy("of")).applyInArrow(_weigh, f"row {row}, {kinds}")
 
 
 def run_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -270,6 +264,6 @@ def run_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     space, folder = Workspace(spark, "alignment"), os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
-    blocks = space.keep(align_texts(docs, *files, ["doc_id"]), "blocks")
+    blocks = space.keep(align_texts(docs, *files, ["doc_id"]), "blocks", large_rows=True)
     counts = space.keep(link_counts(blocks), "counts")
     return weigh_links(blocks, counts).select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -23,11 +23,16 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes a table and returns it as read back."""
+    def keep(self, df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+        """Writes a table and returns it as read back.
+
+        Rows of a megabyte or more go into row groups of a few rows.  Writers and readers hold a whole row
+        group, and a writer looks at its size after 100 rows unless told otherwise.
+        """
         if name in self._made:
             raise ValueError(f"{name} was already written")
-        df.write.option("compression", "zstd").parquet(self.path(name))
+        groups = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1} if large_rows else {}
+        df.write.options(compression="zstd", **groups).parquet(self.path(name))
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

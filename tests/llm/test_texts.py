@@ -4,10 +4,12 @@ import collections
 import hashlib
 import math
 import os
+import pathlib
 import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +152,15 @@ def test_mixture_draws_whole_rows(small_docs, odd_docs, no_docs):
     assert mixing.draw_mixture(odd_docs).columns == odd_docs.columns and mixing.draw_mixture(no_docs).count() == 0
 
 
+def test_large_rows_lie_in_small_row_groups(spark):
+    table = spark.range(0, 40, 1, 1).selectExpr("id", "randstr(1000000, 7) as text")
+    space = Workspace(spark, "large")
+    space.keep(table, "rows", large_rows=True)
+    (file,) = pathlib.Path(space.path("rows").removeprefix("file:")).glob("*.parquet")
+    found = pq.ParquetFile(file).metadata
+    assert max(found.row_group(k).total_byte_size for k in range(found.num_row_groups)) < 24 << 20
+
+
 def test_mixture_meets_given_targets(small_docs):
     docs = small_docs.filter("n_chars < 6000").drop("source").withColumn("source", F.lit("one"))
     # More rows, so that chance moves the drawn shares little.
