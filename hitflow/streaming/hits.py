@@ -9,6 +9,9 @@ bounded by the watermark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,10 +36,30 @@ def read_hit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
 def stage_hit_stream(raw_stream: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Staged hits of a raw feed stream, deduplicated by hit ID within the watermark."""
     cols = staged_columns(None)
-    cols["_loaded_at"] = F.current_timestamp()
-    staged = with_parts(valid_hits(raw_stream)).select(*[c.alias(n) for n, c in cols.items()])
+    names = [*cols]
+    cols.pop("_loaded_at", None)
+    # A delivery may be one file, which one task reads: the costly column rules then run on every core.
+    hits = valid_hits(raw_stream).repartition(raw_stream.sparkSession.sparkContext.defaultParallelism)
+    staged = with_parts(hits).select(*[c.alias(n) for n, c in cols.items()])
     staged = staged.where(F.col("hit_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    return staged.withWatermark("event_timestamp", watermark).dropDuplicatesWithinWatermark(["hit_id"])
+    first = staged.withWatermark("event_timestamp", watermark).dropDuplicatesWithinWatermark(["hit_id"])
+    # The load time differs in every micro-batch: behind the shuffle, it leaves the code compiled for staging as it is.
+    return first.withColumn("_loaded_at", F.current_timestamp()).select(*names)
+
+
+@contextmanager
+def one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in at most as many partitions as the cluster has cores.
+
+    Every micro-batch commits each state partition and writes files from each, however few rows it holds.
+    A stream keeps the number it was started with.
+    """
+    wanted = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(wanted), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
 
 
 def run_staging_stream(spark: SparkSession, landing_dir: str, store: TableStore, table: str = "stg_stream") -> DataFrame:
@@ -45,15 +68,16 @@ def run_staging_stream(spark: SparkSession, landing_dir: str, store: TableStore,
     The checkpoint under the store makes a restart continue where it stopped,
     without losing or repeating rows.  Returns the staged table.
     """
-    q = (
+    writer = (
         stage_hit_stream(read_hit_stream(spark, landing_dir))
         .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("checkpointLocation", store.path(f"_checkpoints/{table}"))
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(store.path(table))
     )
+    with one_state_partition_per_core(spark):
+        q = writer.start(store.path(table))
     q.awaitTermination()
     return staged_table(spark, store, table)
 
