@@ -153,11 +153,22 @@ DIMENSIONS = {
 }
 
 
+# The staged columns that the dimensions are built from.
+DIMENSION_INPUTS = [
+    *("hit_id", "event_timestamp", "_loaded_at"),
+    *("page_sk", "page_path", "page_name", "page_host"),
+    *("device_sk", "browser_name", "operating_system", "is_mobile"),
+    *("channel_sk", "attributed_source", "traffic_source"),
+    *("geo_sk", "geo_country", "geo_region", "geo_city", "geo_postal_code"),
+    *("campaign_sk", "campaign_id", "campaign_source", "campaign_medium"),
+]
+
+
 def dimension_upsert_batch(store: TableStore):
     """foreachBatch handler: build the five dimensions from the batch and upsert them by key."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hits = batch.checkpoint()
+        hits = batch.select(*DIMENSION_INPUTS).checkpoint()
         run_ts = hits.agg(F.max("_loaded_at")).first()[0]
         for name, build in DIMENSIONS.items():
             merge_into(store, name, build(hits, None, run_ts))
