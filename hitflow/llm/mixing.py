@@ -20,8 +20,10 @@ from hitflow.llm.workspace import Workspace
 
 #: Share of all tokens to keep, and the power that flattens the tokens' shares into targets.
 KEPT_TOKENS, FLATTEN = 0.8, 0.7
-#: Topics, documents the topic centres are fitted on at most, and hashed word classes of a profile.
-TOPICS, SAMPLE_DOCS, WORD_CLASSES = 6, 4000, 256
+#: Topics, rounds in which their centres move at most, and hashed word classes of a profile.
+TOPICS, ROUNDS, WORD_CLASSES = 6, 10, 256
+#: Whole numbers that stand for 1 in stored profiles and in sums of distances from a language's mean.
+PROFILE_UNIT, CENTRE_UNIT = 1 << 14, 1 << 20
 #: A source or language with fewer of all tokens than this counts under "other", so there are at most 1000 of each.
 LEAST_SHARE = 0.001
 #: How far the expected shares may lie from the targets.
@@ -44,31 +46,80 @@ def _profiles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(counts), np.concatenate(profiles)
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, profiles = _profiles(batch.column(1))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(profiles), pa.list_(pa.float64()))], names=["lang", "profile"])
+        _, profiles = _profiles(batch.column(2))
+        held = np.rint(profiles * PROFILE_UNIT).astype("<i2")
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([x.tobytes() for x in held], pa.binary())], names=["key", "lang", "profile"])
 
 
-def fit_topics(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[dict, np.ndarray]:
-    """Mean profile of each language and topic centres around it, from at most SAMPLE_DOCS documents.
+def _read_profiles(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<i2").reshape(-1, WORD_CLASSES)
 
-    The sample holds the documents whose text hashes are smallest, whatever their order.
+
+def _group_sums(profiles: DataFrame, groups: int, place) -> np.ndarray:
+    """Sums of the points and number of documents in each group, one row a group.
+
+    `place` gives the group and whole-numbered point of every document, so the sums do not depend on the order.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((groups, WORD_CLASSES + 1), dtype=np.int64)
+        for batch in batches:
+            own, points = place(batch.column(0).to_pylist(), _read_profiles(batch.column(1)))
+            for k in np.unique(own):
+                sums[k, :-1] += points[own == k].sum(axis=0, dtype=np.int64)
+                sums[k, -1] += (own == k).sum()
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], names=["at", "value"])
+
+    added = profiles.select("lang", "profile").mapInArrow(add, "at long, value long")
+    total = np.zeros((groups, WORD_CLASSES + 1))
+    for at, value in added.groupBy("at").agg(F.sum("value")).collect():
+        total.flat[at] = value
+    return total
+
+
+def fit_topics(docs: DataFrame, space: Workspace, text: str = "text", lang: str = "lang") -> tuple[dict, np.ndarray]:
+    """Mean profile of each language and the topic centres around it, from all documents with a text.
+
+    Languages with few documents share the mean under None.  The centres start at the documents with the
+    smallest text hash of each residue class.
     """
-    sample = docs.filter(docs[text].isNotNull()).select(F.xxhash64(docs[text]).alias("key"), docs[lang].alias("lang"), docs[text].alias("text"))
-    sample = sample.orderBy("key", "lang").limit(SAMPLE_DOCS).select("lang", "text")
-    sample = sample.mapInArrow(_sampled, "lang string, profile array<double>").toArrow()
-    langs = np.array([str(x) for x in sample.column("lang").to_pylist()], dtype=object)
-    profiles = np.array(sample.column("profile").to_pylist(), dtype=float).reshape(-1, WORD_CLASSES)
-    means = {x: profiles[langs == x].mean(axis=0) for x in sorted(set(langs))}
-    rest = profiles - np.array([means[x] for x in langs]).reshape(profiles.shape)
+    texts = docs.filter(docs[text].isNotNull()).select(F.xxhash64(docs[text]).alias("key"), docs[lang].cast("string").alias("lang"), docs[text].alias("text"))
+    profiles = space.keep(texts.mapInArrow(_stored_profiles, "key long, lang string, profile binary"), "profiles")
+    least = LEAST_SHARE * profiles.count()
+    large = profiles.groupBy("lang").count().filter((F.col("count") >= least) & F.col("lang").isNotNull())
+    names = [None, *sorted(r[0] for r in large.collect())]  # at most 1 / LEAST_SHARE
+    number = {x: i for i, x in enumerate(names)}
+
+    def by_language(langs: list, held: np.ndarray):
+        return np.array([number.get(x, 0) for x in langs], dtype=np.int64), held
+
+    sums = _group_sums(profiles, len(names), by_language)
+    means = sums[:, :-1] / np.maximum(1, sums[:, -1:]) / PROFILE_UNIT
+
+    def around_mean(langs: list, held: np.ndarray) -> np.ndarray:
+        return held / PROFILE_UNIT - means[by_language(langs, held)[0]]
+
+    firsts = [r[1] for r in profiles.groupBy(F.pmod("key", F.lit(TOPICS)).alias("class")).agg(F.min("key")).collect()]
+    seeds = profiles.filter(F.col("key").isin(firsts)).groupBy("key").agg(F.min(F.struct("lang", "profile")).alias("seed")).orderBy("key").select("seed.*").toArrow()
     centres = np.zeros((TOPICS, WORD_CLASSES))
-    if len(rest):
-        centres = rest[np.linspace(0, len(rest) - 1, TOPICS).astype(int)]
-        for _ in range(10):
-            own = _nearest(rest, centres)
-            centres = np.array([rest[own == k].mean(axis=0) if (own == k).any() else centres[k] for k in range(TOPICS)])
-    return means, centres
+    if len(seeds):
+        centres[: len(seeds)] = around_mean(seeds.column("lang").to_pylist(), _read_profiles(seeds.column("profile")))
+        for _ in range(ROUNDS):
+
+            def by_topic(langs: list, held: np.ndarray, centres=centres):
+                points = around_mean(langs, held)
+                return _nearest(points, centres), np.rint(points * CENTRE_UNIT).astype(np.int64)
+
+            sums = _group_sums(profiles, TOPICS, by_topic)
+            moved = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(1, sums[:, -1:]) / CENTRE_UNIT, centres)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+    space.drop("profiles")
+    return dict(zip(names, means)), centres
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -80,10 +131,9 @@ def _describe(model):
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         means, centres = model.value
-        none = np.zeros(WORD_CLASSES)
         for batch in batches:
             counts, profiles = _profiles(batch.column(1))
-            base = np.array([means.get(str(x), none) for x in batch.column(3).to_pylist()]).reshape(profiles.shape)
+            base = np.array([means.get(x, means[None]) for x in batch.column(3).to_pylist()]).reshape(profiles.shape)
             topics = _nearest(profiles - base, centres)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), batch.column(3), pa.array(topics).cast(pa.string()), pa.array(counts, pa.int64())],
@@ -159,7 +209,7 @@ def mix_sources(
     """
     spark = docs.sparkSession
     space = Workspace(spark, "mixing")
-    model = spark.sparkContext.broadcast(fit_topics(docs, text, lang))
+    model = spark.sparkContext.broadcast(fit_topics(docs, space, text, lang))
     own = F.struct(*[docs[c] for c in carry or docs.columns])
     carried = F.struct(own.alias("doc"), F.xxhash64(docs[doc_id], docs[text], F.lit(17)).alias("draw"))
     rows = docs.select(carried.alias("row"), docs[text].alias("text"), docs[source].cast("string").alias("source"), docs[lang].cast("string").alias("lang"))

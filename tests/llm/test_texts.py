@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,18 @@ def test_mixture_draws_whole_rows(small_docs, odd_docs, no_docs):
     assert mixing.draw_mixture(odd_docs).columns == odd_docs.columns and mixing.draw_mixture(no_docs).count() == 0
 
 
+def test_topics_are_fitted_on_every_document(spark):
+    # Made-up texts: five copies in one language, then one other text whose share of the mean must show.
+    rows = [("en", "alpha beta gamma")] * 5 + [("en", "delta epsilon zeta"), ("fr", "un deux"), (None, "eins zwei")]
+    docs = spark.createDataFrame(rows * 700, "lang string, text string")
+    means, centres = mixing.fit_topics(docs, Workspace(spark, "topics"))
+    _, profiles = mixing._profiles(pa.array([text for _, text in rows]))
+    assert set(means) == {None, "en", "fr"} and centres.shape == (mixing.TOPICS, mixing.WORD_CLASSES)
+    for lang, mean in means.items():
+        own = profiles[[x == lang for x, _ in rows]]
+        assert np.allclose(mean, own.mean(axis=0), atol=1e-4)
+
+
 def test_large_rows_lie_in_small_row_groups(spark):
     table = spark.range(0, 40, 1, 1).selectExpr("id", "randstr(1000000, 7) as text")
     space = Workspace(spark, "large")
