@@ -21,7 +21,7 @@ from hitflow.operators import quality as Q
 from hitflow.operators.identity import APPROX_RSD
 from hitflow.plans.refresh import MERGED, merge_into, read_table
 from hitflow.plans.storage import TableStore
-from hitflow.streaming.hits import WATERMARK
+from hitflow.streaming.hits import WATERMARK, one_state_partition_per_core
 
 
 def _revenue_sum() -> F.Column:
@@ -68,14 +68,15 @@ def run_window_stream(
 
     Returns the stream's final watermark (None before any event time was seen).
     """
-    q = (
+    writer = (
         build(stream.withWatermark("event_timestamp", watermark))
         .writeStream.format("parquet")
         .option("checkpointLocation", store.path(f"_checkpoints/{table}"))
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(store.path(table))
     )
+    with one_state_partition_per_core(stream.sparkSession):
+        q = writer.start(store.path(table))
     q.awaitTermination()
     progress = q.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
