@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from hitflow.operators import validation as V
 from hitflow.operators.staging import stage_hits
+from hitflow.plans.feed import stage_feed
 from hitflow.plans.refresh import read_table
 from hitflow.plans.storage import TableStore
 
 
 def write_staging(store: TableStore, raw: DataFrame, run_ts: dt.datetime, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Stage the feed and replace the staged dates; return the stored table."""
-    staged = stage_hits(raw, run_ts, extra_columns)
+    staged = stage_feed(raw, run_ts, extra_columns)
     store.overwrite_partitions("stg_events", staged, "event_date", ("visitor_id", "session_id"), "hit_id")
     return read_table(store, "stg_events")
 
