@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from hitflow.plans.build import RunTables
 from hitflow.plans.erasure import erase_party, erase_visitor
-from hitflow.operators.staging import stage_hits
+from hitflow.operators.staging import repeated_hits, stage_hits
+from hitflow.plans.feed import stage_feed
 from hitflow.plans.history import apply_retention, visitor_profile_history
 from hitflow.plans.maintenance import write_staging
 from hitflow.plans.refresh import incremental_refresh, read_table, stored_tables
 from hitflow.plans.storage import TableStore, merge_upsert
 from rows import feed, hit
 
+T0 = 1_741_000_000  # 2025-03-03 11:06:40 UTC
+
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
@@ -203,3 +206,38 @@ def test_history_repeated_after_a_stop_has_no_copies(spark):
     with pytest.raises(InterruptedError):
         visitor_profile_history(stg, Stopped(spark, store.root), days[2], days[2])
     assert rows(visitor_profile_history(stg, store, days[2], days[2])) == whole
+
+
+def test_stored_staging_shuffles_only_repeated_hits(spark):
+    days = [dt.date(2025, 3, d) for d in (3, 4)]
+    # Made-up hits: one delivered on both days, two without ID, one excluded, and single ones.
+    repeated = [hit(hitid_low="again", hit_time_gmt=T0, dt=d, post_pagename=str(d)) for d in days]
+    no_id = [hit(hitid_low=None, hit_time_gmt=T0 + k, dt=days[0]) for k in range(2)]
+    single = [hit(hitid_low=f"s{k}", hit_time_gmt=T0, dt=days[0]) for k in range(5)]
+    raw = feed(spark, *repeated, *no_id, *single, hit(hitid_low="s1", hit_time_gmt=T0, dt=days[1], exclude_hit=1))
+    assert [repeated_hits(raw).count(), raw.count()] == [2, 10]
+    staged = stage_feed(raw, dt.datetime(2025, 3, 5))
+    assert rows(staged.fillna("")) == rows(stage_hits(raw, dt.datetime(2025, 3, 5)).fillna(""))
+    single_hits = staged._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[0]
+    assert "Window" not in single_hits
+
+
+def test_erasure_resolves_the_given_ids_once_and_empties_days(spark):
+    days = [dt.date(2025, 3, d) for d in (3, 4)]
+    # Made-up people: each has the only hit of a day.
+    people = [hit(hitid_low=f"p{k}", hit_time_gmt=T0 + 86400 * k, dt=d, post_evar1=f"crm{k}", visid_low=f"v{k}") for k, d in enumerate(days)]
+    store = TableStore.create(spark, "test-erase-once")
+    incremental_refresh(feed(spark, *people), store, days[1], dt.datetime(2025, 3, 5)).collect()
+    runs = spark.sparkContext.accumulator(0)
+
+    def named(batches):
+        runs.add(1)
+        yield from batches
+
+    ids = spark.createDataFrame([("crm0",)], "id string").coalesce(1).mapInArrow(named, "id string")
+    report = {r.table_name: r.rows_deleted for r in erase_party(store, ids, days[1], dt.datetime(2025, 3, 5)).collect()}
+    assert runs.value == 1
+    assert set(report.values()) == {1}
+    assert store.partition_values("stg_events", "event_date") == ["2025-03-04"]
+    assert [r.party_id for r in read_table(store, "stg_events").collect()] == ["crm1"]
+    assert [r.party_id for r in read_table(store, "dim_party_profiles").collect()] == ["crm1"]
