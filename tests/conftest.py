@@ -29,3 +29,10 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def cached_tables_end_with_their_module(spark):
+    """A table cached by one module would change the plans that another one looks at."""
+    yield
+    spark.catalog.clearCache()
