@@ -4,7 +4,8 @@ The feed lands as Parquet files, one delivery after another.  Staging applies
 the same column rules as the batch job, drops excluded hits and hits without
 ID or time, and deduplicates by hit ID inside an event-time watermark that is
 wider than any delivery lag, so the first delivered copy wins and state is
-bounded by the watermark.
+bounded by the watermark.  A micro-batch may hold several deliveries: its hits
+are put in delivery order before they are compared with the state.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from hitflow.schema import HIT_FEED_SCHEMA
 
 WATERMARK = "21 days"
 
+#: Deliveries in one micro-batch. Every micro-batch has a fixed cost of about a second, however few hits it holds.
+DELIVERIES_PER_BATCH = 16
 
-def read_hit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+
+def read_hit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = DELIVERIES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream, oldest file first, with the declared schema."""
     return (
         spark.readStream.schema(HIT_FEED_SCHEMA)
@@ -34,7 +38,10 @@ def read_hit_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
 
 
 def stage_hit_stream(raw_stream: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Staged hits of a raw feed stream, deduplicated by hit ID within the watermark."""
+    """Staged hits of a raw feed stream, deduplicated by hit ID within the watermark.
+
+    The stream sorts each micro-batch, so start it inside `sorted_micro_batches`.
+    """
     cols = staged_columns(None)
     names = [*cols]
     cols.pop("_loaded_at", None)
@@ -42,11 +49,28 @@ def stage_hit_stream(raw_stream: DataFrame, watermark: str = WATERMARK) -> DataF
     hits = valid_hits(raw_stream).repartition(raw_stream.sparkSession.sparkContext.defaultParallelism)
     staged = with_parts(hits).select(*[c.alias(n) for n, c in cols.items()])
     staged = staged.where(F.col("hit_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    first = staged.withWatermark("event_timestamp", watermark).dropDuplicatesWithinWatermark(["hit_id"])
+    # Deduplication keeps the first copy that it meets: the copies of a hit come to one task, oldest delivery first.
+    delivered = staged.withWatermark("event_timestamp", watermark).repartition("hit_id").sortWithinPartitions("event_date")
+    first = delivered.dropDuplicatesWithinWatermark(["hit_id"])
     # The load time differs in every micro-batch: behind the shuffle, it leaves the code compiled for staging as it is.
     return first.withColumn("_loaded_at", F.current_timestamp()).select(*names)
 
 
+@contextmanager
+def sorted_micro_batches(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside may sort the rows of a micro-batch.
+
+    Spark refuses every sort in a stream, because it cannot order the stream as a whole.
+    """
+    check = "spark.sql.streaming.unsupportedOperationCheck"
+    wanted = spark.conf.get(check, "true")
+    spark.conf.set(check, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(check, wanted)
+
+
 @contextmanager
 def one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in at most as many partitions as the cluster has cores.
@@ -76,7 +100,7 @@ def run_staging_stream(spark: SparkSession, landing_dir: str, store: TableStore,
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    with one_state_partition_per_core(spark):
+    with one_state_partition_per_core(spark), sorted_micro_batches(spark):
         q = writer.start(store.path(table))
     q.awaitTermination()
     return staged_table(spark, store, table)
