@@ -3,8 +3,11 @@
 import datetime as dt
 import random
 
-from hitflow.operators.profiles import OPEN_END, scd2_merge
+from rows import feed, hit
+
+from hitflow.operators.profiles import OPEN_END, profiles_by_first_date, scd2_merge, trailing_snapshot, visitor_profiles
 from hitflow.operators.sessionize import sessionize_by_timeout
+from hitflow.operators.staging import stage_hits
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -27,6 +30,36 @@ def test_scd2_closes_changed_and_keeps_unchanged(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in current.collect())
 
 
+def made_up_hits(spark):
+    """Staged hits of visitors with gaps of many days and sessions that go on over several dates."""
+    rnd, rows = random.Random(3), []
+    for k in range(300):
+        visitor, day = rnd.randrange(12), rnd.randrange(40)
+        seen = dt.datetime(2025, 3, 1) + dt.timedelta(days=day, seconds=rnd.randrange(80_000))
+        rows.append(
+            hit(
+                hitid_low=str(k),
+                visid_low=str(visitor),
+                dt=seen.date(),
+                date_time=seen,
+                hit_time_gmt=int(seen.replace(tzinfo=dt.timezone.utc).timestamp()),
+                visit_num=day // 4,
+                post_product_list=rnd.choice([None, "c;a;1;0.10", "c;a;2;19.99"]),
+                geo_country=rnd.choice([None, "de", "fr", "us"]),
+            )
+        )
+    return stage_hits(feed(spark, *rows), dt.datetime(2025, 5, 1)).cache()
+
+
+def test_snapshots_picked_by_first_date_equal_profiles_over_the_window(spark):
+    stg = made_up_hits(spark)
+    profiles = profiles_by_first_date(stg).cache()
+    for day in (0, 13, 20, 39, 50, 60):
+        as_of, run_ts = dt.date(2025, 3, 1) + dt.timedelta(days=day), dt.datetime(2025, 5, 1)
+        want = sorted(map(tuple, visitor_profiles(stg, as_of, run_ts, 14).collect()))
+        assert sorted(map(tuple, trailing_snapshot(profiles, as_of, run_ts, 14).collect())) == want
+
+
 def brute_sessions(hits, minutes):
     out = {}
     by_v = {}
