@@ -8,6 +8,8 @@ from rows import feed, hit
 from hitflow.operators.profiles import OPEN_END, profiles_by_first_date, scd2_merge, trailing_snapshot, visitor_profiles
 from hitflow.operators.sessionize import sessionize_by_timeout
 from hitflow.operators.staging import stage_hits
+from hitflow.plans.history import visitor_profile_history
+from hitflow.plans.storage import TableStore
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -60,6 +62,17 @@ def test_snapshots_picked_by_first_date_equal_profiles_over_the_window(spark):
         assert sorted(map(tuple, trailing_snapshot(profiles, as_of, run_ts, 14).collect())) == want
 
 
+def test_history_snapshots_hold_only_visitors_with_new_hits(spark):
+    stg, store = made_up_hits(spark), TableStore.create(spark, "test-history")
+    start, end = dt.date(2025, 3, 10), dt.date(2025, 3, 14)
+    history = visitor_profile_history(stg, store, start, end)
+    active = stg.where(stg["event_date"] == end).select("stitched_visitor_id").distinct().count()
+    assert store.read("visitor_profile_history_snapshot").count() == active
+    current = {r.visitor_id: r.lifetime_events for r in history.where("is_current").collect()}
+    want = stg.where(stg["event_date"] <= end).groupBy("stitched_visitor_id").count().collect()
+    assert current == dict(map(tuple, want))
+
+
 def brute_sessions(hits, minutes):
     out = {}
     by_v = {}
