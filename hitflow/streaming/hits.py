@@ -45,13 +45,13 @@ def stage_hit_stream(raw_stream: DataFrame, watermark: str = WATERMARK) -> DataF
     cols = staged_columns(None)
     names = [*cols]
     cols.pop("_loaded_at", None)
-    # A delivery may be one file, which one task reads: the costly column rules then run on every core.
-    hits = valid_hits(raw_stream).repartition(raw_stream.sparkSession.sparkContext.defaultParallelism)
-    staged = with_parts(hits).select(*[c.alias(n) for n, c in cols.items()])
-    staged = staged.where(F.col("hit_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    keys = {c: cols.pop(c) for c in ("hit_id", "event_timestamp")}
+    hits = valid_hits(raw_stream).withColumns(keys).where(F.col("hit_id").isNotNull() & F.col("event_timestamp").isNotNull())
     # Deduplication keeps the first copy that it meets: the copies of a hit come to one task, oldest delivery first.
-    delivered = staged.withWatermark("event_timestamp", watermark).repartition("hit_id").sortWithinPartitions("event_date")
+    delivered = hits.withWatermark("event_timestamp", watermark).repartition("hit_id").sortWithinPartitions("dt")
     first = delivered.dropDuplicatesWithinWatermark(["hit_id"])
+    # The costly column rules follow the shuffle: they run on every core, and the derived columns are never moved.
+    first = with_parts(first).select(*keys, *[c.alias(n) for n, c in cols.items()])
     # The load time differs in every micro-batch: behind the shuffle, it leaves the code compiled for staging as it is.
     return first.withColumn("_loaded_at", F.current_timestamp()).select(*names)
 
