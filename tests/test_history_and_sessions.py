@@ -5,7 +5,15 @@ import random
 
 from rows import feed, hit
 
-from hitflow.operators.profiles import OPEN_END, profiles_by_first_date, scd2_merge, trailing_snapshot, visitor_profiles
+from hitflow.operators.profiles import (
+    OPEN_END,
+    profiles_by_first_date,
+    profiles_by_last_date,
+    scd2_merge,
+    stamp,
+    trailing_snapshot,
+    visitor_profiles,
+)
 from hitflow.operators.sessionize import sessionize_by_timeout
 from hitflow.operators.staging import stage_hits
 from hitflow.plans.history import visitor_profile_history
@@ -62,6 +70,16 @@ def test_snapshots_picked_by_first_date_equal_profiles_over_the_window(spark):
         assert sorted(map(tuple, trailing_snapshot(profiles, as_of, run_ts, 14).collect())) == want
 
 
+def test_profiles_by_last_date_equal_profiles_over_all_hits_so_far(spark):
+    stg, run_ts = made_up_hits(spark), dt.datetime(2025, 5, 1)
+    profiles = stamp(profiles_by_last_date(stg), run_ts).cache()
+    for day in (0, 13, 20, 39, 50):
+        date = dt.date(2025, 3, 1) + dt.timedelta(days=day)
+        want = visitor_profiles(stg.where(stg["event_date"] <= date), None, run_ts, None)
+        got = profiles.where(f"event_date <= '{date}' and (next_date is null or next_date > '{date}')").select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_history_snapshots_hold_only_visitors_with_new_hits(spark):
     stg, store = made_up_hits(spark), TableStore.create(spark, "test-history")
     start, end = dt.date(2025, 3, 10), dt.date(2025, 3, 14)
