@@ -11,7 +11,7 @@ from hitflow.operators.staging import repeated_hits, stage_hits
 from hitflow.plans.feed import stage_feed
 from hitflow.plans.history import apply_retention, visitor_profile_history
 from hitflow.plans.maintenance import write_staging
-from hitflow.plans.refresh import incremental_refresh, read_table, stored_tables
+from hitflow.plans.refresh import incremental_refresh, read_table, stored_tables, with_session_hash_in
 from hitflow.plans.storage import TableStore, merge_upsert
 from rows import feed, hit
 
@@ -187,6 +187,19 @@ def test_hit_delivered_again_with_another_visit_leaves_one_session(spark):
         assert sorted(r.session_id for r in read_table(store, "fct_sessions").collect()) == ["100-200-2", "100-200-5"]
 
 
+def test_hits_of_refreshed_sessions_are_found_without_a_shuffle(spark):
+    hits = spark.range(1000).selectExpr("id as hit_id", "cast(id % 100 as string) as session_id")
+    touched = spark.createDataFrame([("7",), ("42",), ("gone",)], "session_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = with_session_hash_in(hits, touched)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.hit_id % 100 for r in found.collect()) == [7] * 10 + [42] * 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_history_repeated_after_a_stop_has_no_copies(spark):
     days = [dt.date(2025, 2, 19) + dt.timedelta(days=k) for k in range(3)]
     raw = feed(spark, *(hit(hitid_low=str(k), dt=day, hit_time_gmt=1_740_000_000 + 86_400 * k) for k, day in enumerate(days)))
